@@ -75,26 +75,25 @@ def _equals(name: str):
     return lambda x: x == F.lit(name)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: header names, field count, the 1-based header position of each
-    observation column (0 when absent) and whether two names map to one column."""
-    hdr = lines.where(F.col("line_no") == 1).select("file_id", split_fields(F.col("line")).alias("header"))
-    lower = F.transform(F.col("header"), F.lower)
-    positions = {f"_pos_{c}": F.array_position(lower, F.lit(c)).cast("int") for c in OBSERVATION_COLUMNS}
+def header_columns(header: Column) -> list[Column]:
+    """From a file's split header: field count, whether two names map to one
+    column, and the 1-based header position of each observation column."""
+    lower = F.transform(header, F.lower)
     hits = F.array(*[F.size(F.filter(lower, _equals(c))) for c in OBSERVATION_COLUMNS])
-    return hdr.select(
-        "file_id", "header",
-        F.size("header").alias("n_columns"),
+    return [
+        F.size(header).alias("n_columns"),
         F.exists(hits, lambda n: n > 1).alias("collision"),
-        *[v.alias(k) for k, v in positions.items()],
-    )
+        *[F.array_position(lower, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in OBSERVATION_COLUMNS],
+    ]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line 2 on, not empty) joined to their file's header, with
-    their split fields and a ``reason`` that is null for a loadable line."""
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(file_headers(lines), "file_id", "inner")
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: header names and the header facts of ``header_columns``."""
+    hdr = lines.where(F.col("line_no") == 1).select("file_id", split_fields(F.col("line")).alias("header"))
+    return hdr.select("file_id", "header", *header_columns(F.col("header")))
+
+
+def _with_reason(joined: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"))
     reason = (F.when(F.col("collision"), F.lit("header_collision"))
                .when(~is_balanced(F.col("line")), F.lit("unbalanced_quote"))
@@ -102,9 +101,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("_fields", fields).withColumn("reason", reason)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (line 2 on, not empty) joined to their file's header, with
+    their split fields and a ``reason`` that is null for a loadable line."""
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return _with_reason(data.join(file_headers(lines), "file_id", "inner"))
+
+
+def classify_file_rows(files: DataFrame) -> DataFrame:
+    """The same classification for files held as one row each,
+    ``(file_id, path, arrived_at, lines)``: the header is the row's first line,
+    so no join is needed and the step is stateless (stream-friendly)."""
+    header = split_fields(F.element_at(F.col("lines"), 1))
+    per_file = files.select("file_id", "path", "arrived_at", *header_columns(header),
+                            F.posexplode("lines").alias("_i", "line"))
+    data = (per_file.withColumn("line_no", (F.col("_i") + 1).cast("int")).drop("_i")
+                    .where((F.col("line_no") > 1) & (F.col("line") != "")))
+    return _with_reason(data)
+
+
 def _raw_field(name: str) -> Column:
+    # try_element_at: the optimizer may evaluate a field before the line's
+    # field count is checked, so a short line must give null, not an error.
     pos = F.col(f"_pos_{name}")
-    return F.when(pos > 0, F.element_at(F.col("_fields"), pos))
+    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
 
 def conformed_columns() -> list[Column]:
@@ -128,6 +148,26 @@ def parse_landing(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return good.select("file_id", "line_no", *keep, *conformed_columns())
 
 
+def parse_file_rows(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``parse_landing`` for one-row-per-file input."""
+    good = classify_file_rows(files).where(F.col("reason").isNull())
+    return good.select("file_id", "line_no", *keep, *conformed_columns())
+
+
+def malformed_file_rows(files: DataFrame) -> DataFrame:
+    return (classify_file_rows(files).where(F.col("reason").isNotNull())
+            .select("file_id", "line_no", "line", "reason"))
+
+
+def as_file_rows(lines: DataFrame) -> DataFrame:
+    """Group landing lines into one row per file with its lines in order.
+    A delivered file is bounded in size, so its group is too."""
+    return (lines.groupBy("file_id")
+                 .agg(F.first("path").alias("path"), F.first("arrived_at").alias("arrived_at"),
+                      F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_l"))
+                 .select("file_id", "path", "arrived_at", F.col("_l.line").alias("lines")))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines that cannot be loaded, verbatim, with the reason."""
     return (classify_lines(lines).where(F.col("reason").isNotNull())

@@ -69,9 +69,15 @@ class ObservationStore:
     def append(self, batch: DataFrame, file_ids: DataFrame | None = None) -> str:
         """Append one batch; it becomes visible only once fully written.
         ``file_ids`` lists the landing files the batch carries."""
+        return self.append_batch(batch, file_ids, uuid.uuid4().hex)
+
+    def append_batch(self, batch: DataFrame, file_ids: DataFrame | None, load_id: str) -> str:
+        """Append under a caller-chosen batch id. Re-running the same id (a
+        replayed stream batch) rewrites that batch and commits it once."""
         rows = conform_batch(batch)
-        load_id = uuid.uuid4().hex
         rows.write.mode("overwrite").parquet(os.path.join(self.data_path, f"load_id={load_id}"))
+        if self.ledger().where(F.col("load_id") == load_id).limit(1).count() > 0:
+            return load_id
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if file_ids is None:
             entries = self.spark.createDataFrame([(load_id, None, now)], LEDGER_SCHEMA)
