@@ -29,7 +29,7 @@ FIELD_PATTERN = r',(' + _QUOTED + r'|[^,]*)'
 BALANCED_PATTERN = r'^(?:' + _QUOTED + '|' + _PLAIN + r')(?:,(?:' + _QUOTED + '|' + _PLAIN + r'))*+$'
 _UNQUOTE = r'^"((?:[^"]|"")*+)"(.*)$'
 DATE_TEXT_PATTERN = r'^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$'
-DECIMAL_PATTERN = r'^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$'
+WHITESPACE = " \t\n\r\f\v"
 
 MALFORMED_REASONS = ("header_collision", "unbalanced_quote", "field_count")
 
@@ -42,7 +42,8 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line as an array of unquoted strings."""
+    """CSV fields of a line as an array of unquoted strings (used for headers;
+    data lines unquote only the fields a column reads)."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
@@ -62,9 +63,14 @@ def parse_date_text(text: Column) -> Column:
 
 
 def parse_measure(text: Column) -> Column:
-    """Trimmed decimal text as a double, else null."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
+    """Trimmed decimal text as a double, else null.
+
+    Decimal text is digits with an optional sign and point; checked by
+    stripping those characters (no regular expression per field), so forms a
+    plain cast would also take, like ``1e5``, ``Infinity`` or ``2d``, stay null."""
+    trimmed = F.btrim(text, F.lit(WHITESPACE))
+    only_decimal_chars = F.length(F.translate(trimmed, "0123456789.+-", "")) == 0
+    return F.when(only_decimal_chars, trimmed.try_cast("double"))
 
 
 def _expected_lower() -> Column:
@@ -93,18 +99,37 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return hdr.select("file_id", "header", *header_columns(F.col("header")))
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Split each line once: raw (still quoted) fields, their count and
+    whether every quote is closed. Unquoting is left to the fields a column
+    actually uses, so it runs as plain generated code, not a lambda."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD_PATTERN), 1)
+    return (lines.withColumn("_fields", raw)
+                 .withColumn("_n_fields", F.size("_fields"))
+                 .withColumn("_balanced", is_balanced(F.col("line"))))
+
+
 def _with_reason(joined: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("line"))
     reason = (F.when(F.col("collision"), F.lit("header_collision"))
-               .when(~is_balanced(F.col("line")), F.lit("unbalanced_quote"))
-               .when(F.size(fields) != F.col("n_columns"), F.lit("field_count")))
-    return joined.withColumn("_fields", fields).withColumn("reason", reason)
+               .when(~F.col("_balanced"), F.lit("unbalanced_quote"))
+               .when(F.col("_n_fields") != F.col("n_columns"), F.lit("field_count")))
+    return joined.withColumn("reason", reason)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash-partition lines by file when the scan gives fewer partitions than
+    there are cores (a small or unsplittable input), so the CPU-bound parse
+    uses every core; a large, already split input is left as it is."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_id")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line 2 on, not empty) joined to their file's header, with
     their split fields and a ``reason`` that is null for a loadable line."""
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = _with_fields(spread(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))))
     return _with_reason(data.join(file_headers(lines), "file_id", "inner"))
 
 
@@ -117,21 +142,22 @@ def classify_file_rows(files: DataFrame) -> DataFrame:
                             F.posexplode("lines").alias("_i", "line"))
     data = (per_file.withColumn("line_no", (F.col("_i") + 1).cast("int")).drop("_i")
                     .where((F.col("line_no") > 1) & (F.col("line") != "")))
-    return _with_reason(data)
+    return _with_reason(_with_fields(data))
 
 
 def _raw_field(name: str) -> Column:
     # try_element_at: the optimizer may evaluate a field before the line's
     # field count is checked, so a short line must give null, not an error.
     pos = F.col(f"_pos_{name}")
-    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+    return F.when(pos > 0, _unquote(F.try_element_at(F.col("_fields"), pos)))
 
 
 def conformed_columns() -> list[Column]:
-    """The 23 typed observation columns from a classified line."""
+    """The 23 typed observation columns from a classified line (whose
+    unquoted fields are in ``_v_<column>``)."""
     out = []
     for name in OBSERVATION_COLUMNS:
-        value = null_token(_raw_field(name))
+        value = null_token(F.col(f"_v_{name}"))
         if name == DATE_COLUMN:
             out.append(parse_date_text(value).alias(name))
         elif name in MEASURE_COLUMNS:
@@ -144,13 +170,17 @@ def conformed_columns() -> list[Column]:
 def parse_landing(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed, conformed observation row per loadable data line, keyed by
     ``(file_id, line_no)``; absent columns are null, repeats stay."""
-    good = classify_lines(lines).where(F.col("reason").isNull())
+    good = _unquoted(classify_lines(lines).where(F.col("reason").isNull()))
     return good.select("file_id", "line_no", *keep, *conformed_columns())
 
 
+def _unquoted(classified: DataFrame) -> DataFrame:
+    return classified.withColumns({f"_v_{c}": _raw_field(c) for c in OBSERVATION_COLUMNS})
+
+
 def parse_file_rows(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``parse_landing`` for one-row-per-file input."""
-    good = classify_file_rows(files).where(F.col("reason").isNull())
+    good = _unquoted(classify_file_rows(files).where(F.col("reason").isNull()))
     return good.select("file_id", "line_no", *keep, *conformed_columns())
 
 
