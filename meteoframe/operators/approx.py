@@ -32,11 +32,8 @@ def distinct_locations_by_year(df: DataFrame) -> DataFrame:
 def heavy_locations(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Locations (null included) holding at least ``share`` of all rows.
 
-    Counts are exact per-location partial aggregates; the total comes from
-    summing those counts, a one-row side joined by broadcast."""
-    per_loc = (df.groupBy("location").agg(F.count(F.lit(1)).alias("n_rows"))
-                 .withColumn("_k", F.lit(1)))
-    total = per_loc.agg(F.sum("n_rows").alias("_total")).withColumn("_k", F.lit(1))
-    return (per_loc.join(F.broadcast(total), "_k")
-                   .where(F.col("n_rows") >= F.col("_total") * F.lit(share))
-                   .select("location", "n_rows"))
+    Counts are exact per-location partial aggregates; the threshold comes
+    from the table's row count, fetched as one scalar."""
+    total = df.count()
+    per_loc = df.groupBy("location").agg(F.count(F.lit(1)).alias("n_rows"))
+    return per_loc.where(F.col("n_rows") >= F.lit(total * share))

@@ -119,3 +119,10 @@ def test_labels_match_pandas(values):
         edges = list(np.linspace(mn, mx, 6))
         edges[0] -= (mx - mn) * 0.001
     assert interval_labels(edges) == [str(c) for c in cats]
+
+
+def test_null_values_get_no_label(spark):
+    df = spark.createDataFrame([(1.0,), (None,), (50.0,), (100.0,)], "humidity3pm double")
+    rows = {r.humidity3pm: (r.bin, r.humidity_level) for r in binning.humidity_bins(df).collect()}
+    assert rows[None] == (None, None) and rows[1.0][0] == 1 and rows[100.0][0] == 5
+    assert binning.humidity_bins(df).where("humidity3pm IS NULL").first().humidity_level is None
