@@ -14,6 +14,17 @@ SEASON_MONTHS = {
 }
 
 
+def parse_date(text: Column, fmt: str = "yyyy-M-d") -> Column:
+    """Text as a date in ``fmt``; text that does not fit, or names no real
+    day, becomes null and the row stays."""
+    return F.try_to_date(text, fmt)
+
+
+def parse_timestamp(text: Column, fmt: str = "yyyy-M-d H:m:s") -> Column:
+    """Text as a timestamp (session time zone, UTC by default); bad text is null."""
+    return F.try_to_timestamp(text, F.lit(fmt))
+
+
 def season_of_month(month: Column) -> Column:
     """Season name for a month number; null for a null month."""
     expr = None

@@ -21,6 +21,12 @@ def is_yes(col: str) -> Column:
     return F.col(col) == F.lit("Yes")
 
 
+def percent_equal(col: str, value: str) -> Column:
+    """Aggregate: share of a group's rows whose ``col`` equals ``value``, times
+    100. A null compares as not equal, so it stays in the denominator."""
+    return (F.count_if(F.col(col) == F.lit(value)) / F.count(F.lit(1))) * F.lit(100.0)
+
+
 def kpi_aggs() -> list[Column]:
     """The four headline figures plus the row count, as one aggregate list."""
     return [
