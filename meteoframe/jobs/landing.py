@@ -34,3 +34,7 @@ def landing_date_failures(spark: SparkSession, tables: str) -> DataFrame:
 
 def landing_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     return landing.redelivered_files(landing_lines(spark, tables))
+
+
+def landing_load_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.load_summary(landing_lines(spark, tables))

@@ -112,3 +112,15 @@ def approx_distinct_locations_by_year(spark: SparkSession, tables: str) -> DataF
 
 def approx_heavy_locations(spark: SparkSession, tables: str) -> DataFrame:
     return approx.heavy_locations(observations(spark, tables))
+
+
+def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.station_coverage(observations(spark, tables))
+
+
+STATION_COVERAGE_SQL = (
+    "SELECT location, CAST(year(date) AS INT) AS year, CAST(count(DISTINCT date) AS BIGINT) AS n_days, "
+    "CAST(dayofyear(make_date(year(date), 12, 31)) AS INT) AS days_in_year, "
+    "count(DISTINCT date) / dayofyear(make_date(year(date), 12, 31)) AS coverage, "
+    "CAST(count(*) AS BIGINT) AS n_rows FROM observations "
+    "WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY location, year(date)")

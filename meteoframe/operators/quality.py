@@ -100,3 +100,18 @@ def location_name_variants(df: DataFrame) -> DataFrame:
     shared = (per_text.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_k"))
                       .where(F.col("_k") > 1).select("normal_form"))
     return per_text.join(shared, "normal_form").select("normal_form", "location", "n_rows")
+
+
+def station_coverage(df: DataFrame) -> DataFrame:
+    """Per location and calendar year: distinct days reported, the days of
+    that year, their ratio, and all rows. Distinct days are counted from
+    (location, day) groups, a partial aggregate, never a per-station set."""
+    per_day = (df.where(F.col("location").isNotNull() & F.col("date").isNotNull())
+                 .groupBy("location", "date").agg(F.count(F.lit(1)).alias("_n")))
+    year = F.year("date")
+    per_year = (per_day.groupBy("location", year.alias("year"))
+                       .agg(F.count(F.lit(1)).alias("n_days"), F.sum("_n").cast("bigint").alias("n_rows")))
+    days = F.dayofyear(F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    return per_year.select("location", F.col("year").cast("int").alias("year"), "n_days",
+                           days.cast("int").alias("days_in_year"),
+                           (F.col("n_days") / days).alias("coverage"), "n_rows")

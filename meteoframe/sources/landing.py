@@ -283,10 +283,34 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
                      .where(F.col("file_id") != F.col("original_file_id"))
                      .select("file_id", "original_file_id", "n_lines"))
     mine = lines.select("file_id", "line_no", "line").join(candidates.select("file_id", "original_file_id"), "file_id")
-    theirs = lines.select(F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_oline"))
+    originals = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    theirs = (lines.join(originals, "file_id", "left_semi")
+                   .select(F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("_oline")))
     same = (mine.join(theirs, ["original_file_id", "line_no"], "left")
                 .groupBy("file_id")
                 .agg(F.count_if(F.col("_oline").isNull() | (F.col("_oline") != F.col("line"))).alias("_diff")))
     return (candidates.join(same, "file_id")
                       .where(F.col("_diff") == 0)
                       .select("file_id", "original_file_id", "n_lines"))
+
+
+def load_summary(lines: DataFrame) -> DataFrame:
+    """The loader's per-file report: data lines loaded, lines set aside for
+    each reason, and loaded rows whose date is missing or not a valid date.
+
+    One pass over the classified lines, aggregated per file (files are
+    bounded, and the aggregate is partial anyway)."""
+    classified = classify_lines(lines)
+    date_text = null_token(_raw_field(DATE_COLUMN))
+    loaded = F.col("reason").isNull()
+    per_file = classified.groupBy("file_id").agg(
+        F.count_if(loaded).alias("n_loaded"),
+        *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in MALFORMED_REASONS],
+        F.count_if(loaded & date_text.isNull()).alias("n_undated"),
+        F.count_if(loaded & date_text.isNotNull() & parse_date_text(date_text).isNull()).alias("n_bad_dates"),
+    )
+    files = lines.groupBy("file_id").agg(F.first("path").alias("path"), F.first("arrived_at").alias("arrived_at"))
+    counts = ["n_loaded", *[f"n_{r}" for r in MALFORMED_REASONS], "n_undated", "n_bad_dates"]
+    return (files.join(per_file, "file_id", "left")
+                 .select("file_id", "path", "arrived_at",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))

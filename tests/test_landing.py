@@ -106,3 +106,22 @@ def test_preview_keeps_two_rows_per_file(spark, tables):
            .sort_values(["file_id", "line_no"]).groupby("file_id").head(2))
     assert sorted(zip(got.file_id, got.line_no)) == sorted(zip(exp.file_id, exp.line_no))
     assert set(got.preview_rank) <= {1, 2}
+
+
+def test_load_summary_matches_reference(spark, tables):
+    lines_pd = pd.read_parquet(os.path.join(tables, "landing_lines.parquet"))
+    rows, bad, fails = reference(tables)
+    lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
+    got = {r.file_id: r for r in landing.load_summary(lines).collect()}
+    assert set(got) == set(lines_pd["file_id"])
+    loaded = pd.DataFrame(rows, columns=["file_id", "line_no", *OBSERVATION_COLUMNS])
+    per_reason = pd.DataFrame(bad, columns=["file_id", "line_no", "line", "reason"])
+    per_fail = pd.DataFrame(fails, columns=["file_id", "line_no", "date_text"])
+    for fid, r in got.items():
+        mine = loaded[loaded["file_id"] == fid]
+        assert r.n_loaded == len(mine)
+        for reason in ("header_collision", "unbalanced_quote", "field_count"):
+            want = int(((per_reason["file_id"] == fid) & (per_reason["reason"] == reason)).sum())
+            assert getattr(r, f"n_{reason}") == want
+        assert r.n_bad_dates == int((per_fail["file_id"] == fid).sum())
+        assert r.n_undated + r.n_bad_dates == int(mine["date"].isna().sum())
