@@ -106,3 +106,13 @@ def test_snapshot_of_empty_slice_writes_empty_tables(spark, tables):
     for name in ("temperature_series", "rainiest_locations", "annual_rainfall", "rain_probability"):
         assert spark.read.parquet(os.path.join(out, name)).count() == 0
     assert spark.read.parquet(os.path.join(out, "city_markers")).count() > 0
+
+
+def test_replayed_batch_is_committed_once(spark):
+    table = ObservationStore(spark, os.path.join(run_dir(spark, "t"), "obs")).create()
+    batch = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "location string, rainfall double")
+    ids = spark.createDataFrame([(7,)], "file_id bigint")
+    table.append_batch(batch, ids, "stream-3")
+    table.append_batch(batch, ids, "stream-3")
+    assert table.read().count() == 2
+    assert table.ledger().where("load_id = 'stream-3'").count() == 1
