@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from landing_reference import UNBALANCED, split_line
 from meteoframe.schema import HEADER_NAMES, OBSERVATION_COLUMNS
@@ -30,6 +31,8 @@ def test_schema_report_matches_pandas(spark, tables):
                 want.add((fid, "collision", n, i + 1))
     got = {tuple(r) for r in landing.schema_report(spark.createDataFrame(lines)).collect()}
     assert got == want
+    if scale == "sf0.1":
+        assert len(want) > 0
 
 
 def test_file_shape_matches_pandas(spark, tables):
@@ -41,7 +44,9 @@ def test_file_shape_matches_pandas(spark, tables):
         assert got[fid] == (n_rows, len(split_line(header)))
 
 
-def test_redelivered_files_match_pandas(spark, tables):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_redelivered_files_match_pandas(spark, tables, scale):
+    tables = os.path.join(os.path.dirname(tables), scale)
     lines = lines_of(tables).sort_values(["file_id", "line_no"])
     content = lines.groupby("file_id")["line"].apply(lambda s: "\n".join(s) + f"|{len(s)}")
     arrival = lines.groupby("file_id")["arrived_at"].first()
@@ -55,3 +60,5 @@ def test_redelivered_files_match_pandas(spark, tables):
     got = {r.file_id: (r.original_file_id, r.n_lines)
            for r in landing.redelivered_files(spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))).collect()}
     assert got == want
+    if scale == "sf0.1":
+        assert len(want) > 0
