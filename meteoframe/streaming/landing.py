@@ -117,9 +117,13 @@ def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> St
     """Daily rainfall totals per location, accepting rows whose file arrived
     before midnight UTC of day ``date + 31``; later rows go to ``late``.
 
-    The watermark on the observation day lets Spark drop a day's state once
-    the stream has moved a cutoff past it, so state stays bounded by the
-    cutoff window, not by history."""
+    The on-time test is explicit and per row, so it does not depend on how
+    files are grouped into micro-batches. The watermark on the observation
+    day only lets Spark drop a day's state once the stream has moved a cutoff
+    past it, keeping state bounded by the cutoff window, not by history.
+    Because files arrive after their last day and are read in arrival order,
+    every on-time row is newer than the watermark, so the watermark never
+    drops a row the explicit test accepts."""
     rows = parsed_rows(files, ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull())
     deadline = F.to_timestamp(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
     flagged = rows.withColumn("_on_time", F.col("arrived_at") < deadline)
