@@ -1,4 +1,4 @@
-"""Landing CSV parsing against an independent line-at-a-time parser."""
+"""Landing CSV parsing against an independent plain-Python parser."""
 
 import datetime as dt
 import os
@@ -7,32 +7,32 @@ import pandas as pd
 import pytest
 
 from compare import assert_same
-from landing_reference import parse_files, split_line, UNBALANCED
+from plain_parser import parse_files, split_line, UNBALANCED
 from meteoframe.schema import LANDING_SCHEMA, OBSERVATION_COLUMNS
 from meteoframe.sources import landing
 
 
-def reference(tables):
+def plain(tables):
     lines = pd.read_parquet(os.path.join(tables, "landing_lines.parquet"))
     return parse_files(lines[["file_id", "line_no", "line"]].itertuples(index=False))
 
 
-def test_parse_matches_reference(spark, tables):
-    rows, _, _ = reference(tables)
+def test_parse_matches_plain_parser(spark, tables):
+    rows, _, _ = plain(tables)
     lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
     exp = pd.DataFrame(rows, columns=["file_id", "line_no", *OBSERVATION_COLUMNS])
     assert_same(landing.parse_landing(lines), exp)
 
 
-def test_malformed_matches_reference(spark, tables):
-    _, bad, _ = reference(tables)
+def test_malformed_matches_plain_parser(spark, tables):
+    _, bad, _ = plain(tables)
     lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
     exp = pd.DataFrame(bad, columns=["file_id", "line_no", "line", "reason"])
     assert_same(landing.malformed_lines(lines), exp)
 
 
-def test_date_failures_match_reference(spark, tables):
-    _, _, fails = reference(tables)
+def test_date_failures_match_plain_parser(spark, tables):
+    _, _, fails = plain(tables)
     lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
     exp = pd.DataFrame(fails, columns=["file_id", "line_no", "date_text"])
     assert_same(landing.date_failures(lines), exp)
@@ -101,16 +101,16 @@ def test_redelivered_files(spark):
 def test_preview_keeps_two_rows_per_file(spark, tables):
     lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
     got = landing.preview(lines).toPandas()
-    rows, _, _ = reference(tables)
+    rows, _, _ = plain(tables)
     exp = (pd.DataFrame(rows, columns=["file_id", "line_no", *OBSERVATION_COLUMNS])
            .sort_values(["file_id", "line_no"]).groupby("file_id").head(2))
     assert sorted(zip(got.file_id, got.line_no)) == sorted(zip(exp.file_id, exp.line_no))
     assert set(got.preview_rank) <= {1, 2}
 
 
-def test_load_summary_matches_reference(spark, tables):
+def test_load_summary_matches_plain_parser(spark, tables):
     lines_pd = pd.read_parquet(os.path.join(tables, "landing_lines.parquet"))
-    rows, bad, fails = reference(tables)
+    rows, bad, fails = plain(tables)
     lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
     got = {r.file_id: r for r in landing.load_summary(lines).collect()}
     assert set(got) == set(lines_pd["file_id"])

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from landing_reference import UNBALANCED, split_line
+from plain_parser import UNBALANCED, split_line
 from meteoframe.schema import HEADER_NAMES, OBSERVATION_COLUMNS
 from meteoframe.sources import landing
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from landing_reference import parse_files
+from plain_parser import parse_files
 from meteoframe.jobs import store as jobs
 from meteoframe.plans import loader
 from meteoframe.schema import OBSERVATION_COLUMNS
@@ -17,7 +17,7 @@ from meteoframe.sources import landing
 from meteoframe.sources.store import ObservationStore, conform_batch
 
 
-def reference_load(tables):
+def plain_load(tables):
     obs = pd.read_parquet(os.path.join(tables, "observations.parquet"))
     lines = pd.read_parquet(os.path.join(tables, "landing_lines.parquet"))
     rows, _, _ = parse_files(lines[["file_id", "line_no", "line"]].itertuples(index=False))
@@ -46,13 +46,13 @@ def test_uncommitted_batch_is_invisible(spark):
 
 
 def test_csv_load_appends_everything(spark, tables):
-    obs, _, parsed = reference_load(tables)
+    obs, _, parsed = plain_load(tables)
     exp = pd.concat([obs, parsed[OBSERVATION_COLUMNS]], ignore_index=True)
     assert_same(jobs.csv_load_to_store(spark, tables), exp)
 
 
 def test_incremental_load_equals_full_load_and_reruns_add_nothing(spark, tables):
-    obs, _, parsed = reference_load(tables)
+    obs, _, parsed = plain_load(tables)
     exp = pd.concat([obs, parsed[OBSERVATION_COLUMNS]], ignore_index=True)
     assert_same(jobs.incremental_file_load(spark, tables), exp)
 
@@ -71,7 +71,7 @@ def test_restart_resumes_with_unloaded_files(spark, tables):
 
 
 def test_upsert_matches_pandas_and_is_idempotent(spark, tables):
-    obs, lines, parsed = reference_load(tables)
+    obs, lines, parsed = plain_load(tables)
     meta = lines[["file_id", "arrived_at"]].drop_duplicates()
     keyed = parsed.merge(meta, on="file_id")
     keyed = keyed[keyed["location"].notna() & keyed["date"].notna()]
