@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,17 @@ from meteoframe.sources.store import ObservationStore
 
 def load_landing(store: ObservationStore, lines: DataFrame, report_dir: str) -> str:
     """Parse all landing files, write the per-file schema report and the
-    quarantined lines beside the table, and append the good rows as one batch."""
-    landing.schema_report(lines).write.mode("append").parquet(os.path.join(report_dir, "schema_report"))
-    landing.malformed_lines(lines).write.mode("append").parquet(os.path.join(report_dir, "quarantine"))
+    quarantined lines beside the table, and append the good rows as one batch.
+
+    Reports go under the batch's own ``load_id=<id>`` folder, written before
+    the batch commits, so report rows of a load that never committed are
+    told apart by the ledger, like the rows themselves."""
+    load_id = uuid.uuid4().hex
+    for name, report in (("schema_report", landing.schema_report(lines)),
+                         ("quarantine", landing.malformed_lines(lines))):
+        report.write.mode("overwrite").parquet(os.path.join(report_dir, name, f"load_id={load_id}"))
     rows = landing.parse_landing(lines).select(*OBSERVATION_COLUMNS)
-    return store.append(rows, lines.select("file_id").distinct())
+    return store.append_batch(rows, lines.select("file_id").distinct(), load_id)
 
 
 def pending_files(store: ObservationStore, lines: DataFrame) -> DataFrame:

@@ -116,3 +116,15 @@ def test_replayed_batch_is_committed_once(spark):
     table.append_batch(batch, ids, "stream-3")
     assert table.read().count() == 2
     assert table.ledger().where("load_id = 'stream-3'").count() == 1
+
+
+def test_loader_reports_are_keyed_by_batch(spark, tables):
+    lines = spark.read.parquet(os.path.join(tables, "landing_lines.parquet"))
+    base = run_dir(spark, "reports")
+    table = ObservationStore(spark, os.path.join(base, "obs")).create()
+    load_id = loader.load_landing(table, lines, os.path.join(base, "r"))
+    quarantine = spark.read.parquet(os.path.join(base, "r", "quarantine"))
+    assert quarantine.select("load_id").distinct().collect()[0].load_id == load_id
+    assert quarantine.count() == landing.malformed_lines(lines).count()
+    report = spark.read.parquet(os.path.join(base, "r", "schema_report"))
+    assert report.count() == landing.schema_report(lines).count()
