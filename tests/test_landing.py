@@ -125,3 +125,18 @@ def test_load_summary_matches_plain_parser(spark, tables):
             assert getattr(r, f"n_{reason}") == want
         assert r.n_bad_dates == int((per_fail["file_id"] == fid).sum())
         assert r.n_undated + r.n_bad_dates == int(mine["date"].isna().sum())
+
+
+def test_splitter_agrees_with_plain_parser_on_generated_lines(spark):
+    import random
+    rnd = random.Random(7)
+    # Made-up lines over a tiny alphabet, so quotes, doubled quotes and commas collide often.
+    lines = sorted({"".join(rnd.choice('a,", ') for _ in range(rnd.randint(0, 12))) for _ in range(4000)})
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = df.select("line", landing.split_fields(df.line).alias("f"), landing.is_balanced(df.line).alias("ok")).collect()
+    for r in got:
+        want = split_line(r.line)
+        if want is UNBALANCED:
+            assert r.ok is False, r.line
+        else:
+            assert r.ok is True and list(r.f) == want, (r.line, list(r.f), want)
