@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.schema import OBSERVATION_COLUMNS
+from meteoframe.session import checkpointed
 from meteoframe.sources import landing
 from meteoframe.sources.store import ObservationStore
 
@@ -44,7 +45,7 @@ def load_next_files(store: ObservationStore, lines: DataFrame, report_dir: str,
         pending = pending.orderBy("arrived_at", "file_id").limit(max_files)
     # Pin the chosen files (a reliable checkpoint in the shared folder), so the
     # rows written and the ledger entries name the same files.
-    chosen = pending.select("file_id").checkpoint(eager=True)
+    chosen = checkpointed(pending.select("file_id"))
     n = chosen.count()
     if n == 0:
         return 0

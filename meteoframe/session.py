@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -14,13 +15,33 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that write tables, checkpoints or models put them under it, since
-    every executor can reach it and it outlives a lost executor."""
+    every executor can reach it and it outlives a lost executor. Only a
+    local-mode session without the setting gets a folder of its own; on a
+    cluster the setting is required, never a machine-local folder."""
     base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that write tables need a shared folder")
+    base = tempfile.mkdtemp(prefix="meteoframe-")
+    spark.conf.set(CHECKPOINT_CONF, base)
     return base
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable RDD checkpoints at the shared folder if nothing else has."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised by a reliable checkpoint in the shared folder,
+    which cuts its lineage and survives the loss of the executors that made it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return os.path.join(shared_dir(spark), "meteoframe", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +36,11 @@ FILE_ROW_SCHEMA = T.StructType([
 LATE_CUTOFF_DAYS = 31
 
 
+def utc_midnight(date: Column) -> Column:
+    """Midnight UTC starting ``date``, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * F.lit(86400))
+
+
 def file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Delivered files as a stream with a fixed schema, oldest first."""
     return (spark.readStream.schema(FILE_ROW_SCHEMA)
@@ -125,18 +130,18 @@ def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> St
     every on-time row is newer than the watermark, so the watermark never
     drops a row the explicit test accepts."""
     rows = parsed_rows(files, ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull())
-    deadline = F.to_timestamp(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
+    deadline = utc_midnight(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
     flagged = rows.withColumn("_on_time", F.col("arrived_at") < deadline)
     late_q = (flagged.where(~F.col("_on_time")).drop("_on_time")
               .writeStream.option("checkpointLocation", os.path.join(checkpoint, "late"))
               .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(_batch_path(late, i)))
               .trigger(availableNow=True).start())
     on_time = (flagged.where(F.col("_on_time"))
-                      .withColumn("day", F.to_timestamp(F.col("date")))
+                      .withColumn("day", utc_midnight(F.col("date")))
                       .withWatermark("day", f"{LATE_CUTOFF_DAYS} days"))
-    agg = (on_time.groupBy("location", "day")
+    agg = (on_time.groupBy("location", "date", "day")
                   .agg(F.sum("rainfall").alias("total_rainfall"), F.count(F.lit(1)).alias("n_rows"))
-                  .select("location", F.to_date("day").alias("date"), "total_rainfall", "n_rows"))
+                  .select("location", "date", "total_rainfall", "n_rows"))
     q = _run(agg, _updates_sink(out), os.path.join(checkpoint, "daily"), "update")
     late_q.awaitTermination()
     return q
