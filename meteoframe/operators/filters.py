@@ -84,9 +84,22 @@ class SliceSpec:
         return out
 
 
+def year_bounds(date_range: Sequence[dt.date | None] | None) -> Column | None:
+    """``year`` limits implied by a two-date range, for tables partitioned by
+    year: a predicate on ``date`` alone cannot prune those partitions."""
+    bounds = [d for d in (date_range or ()) if d is not None]
+    if len(bounds) != 2:
+        return None
+    return F.col("year").between(bounds[0].year, bounds[1].year)
+
+
 def apply_filters(df: DataFrame, spec: SliceSpec) -> DataFrame:
-    """The slice: ``df`` narrowed by one combined predicate."""
+    """The slice: ``df`` narrowed by one combined predicate (plus year
+    bounds when ``df`` carries a ``year`` column, so its partitions prune)."""
     pred = spec.predicate()
+    years = year_bounds(spec.date_range) if "year" in df.columns else None
+    if years is not None:
+        pred = years if pred is None else pred & years
     return df if pred is None else df.where(pred)
 
 

@@ -128,3 +128,14 @@ def test_loader_reports_are_keyed_by_batch(spark, tables):
     assert quarantine.count() == landing.malformed_lines(lines).count()
     report = spark.read.parquet(os.path.join(base, "r", "schema_report"))
     assert report.count() == landing.schema_report(lines).count()
+
+
+def test_date_range_prunes_year_partitions(spark, tables):
+    from meteoframe.operators.filters import SliceSpec, apply_filters
+    table = jobs.store_partitioned_by_year(spark, tables)
+    spec = SliceSpec(date_range=(dt.date(2012, 3, 1), dt.date(2013, 2, 28)))
+    sliced = apply_filters(table, spec)
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    obs = spark.read.parquet(os.path.join(tables, "observations.parquet"))
+    assert sliced.count() == apply_filters(obs, spec).count()
