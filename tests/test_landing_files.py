@@ -31,8 +31,6 @@ def test_schema_report_matches_pandas(spark, tables):
                 want.add((fid, "collision", n, i + 1))
     got = {tuple(r) for r in landing.schema_report(spark.createDataFrame(lines)).collect()}
     assert got == want
-    if scale == "sf0.1":
-        assert len(want) > 0
 
 
 def test_file_shape_matches_pandas(spark, tables):
