@@ -28,6 +28,7 @@ _SEASON_SQL = ("CASE WHEN month(date) IN (12, 1, 2) THEN 'Summer' WHEN month(dat
 
 
 def filter_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations of three chosen locations (exact names; one matches none)."""
     return apply_filters(observations(spark, tables), SliceSpec(locations=CHOSEN_LOCATIONS, date_range=()))
 
 
@@ -36,6 +37,7 @@ FILTER_LOCATIONS_SQL = (f"SELECT {_COLS} FROM observations "
 
 
 def filter_date_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations dated 2012-03-01 to 2014-02-28, both inclusive."""
     return apply_filters(observations(spark, tables), SliceSpec(date_range=CHOSEN_DATES))
 
 
@@ -44,6 +46,7 @@ FILTER_DATE_RANGE_SQL = (f"SELECT {_COLS} FROM observations "
 
 
 def filter_rain_today(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations whose rain-today flag is exactly No."""
     return apply_filters(observations(spark, tables), SliceSpec(date_range=(), rain_today="No"))
 
 
@@ -51,6 +54,7 @@ FILTER_RAIN_TODAY_SQL = f"SELECT {_COLS} FROM observations WHERE raintoday = 'No
 
 
 def filter_season(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations of southern summer (December to February) in any year."""
     return apply_filters(observations(spark, tables), SliceSpec(date_range=(), season="Summer"))
 
 
@@ -58,6 +62,7 @@ FILTER_SEASON_SQL = f"SELECT {_COLS} FROM observations WHERE month(date) IN (12,
 
 
 def filter_combined(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations meeting a location, date-range, winter and rain-today choice together."""
     return apply_filters(observations(spark, tables), COMBINED)
 
 
@@ -68,6 +73,7 @@ FILTER_COMBINED_SQL = (f"SELECT {_COLS} FROM observations "
 
 
 def slice_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """The four headline figures, row count and has_rows over the default slice."""
     return metrics.kpis(default_slice(observations(spark, tables)))
 
 
@@ -79,14 +85,17 @@ SLICE_KPIS_SQL = f"SELECT {_KPI_SQL}, count(*) > 0 AS has_rows FROM observations
 
 
 def temperature_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart points (location, date, maxtemp), one per dated row."""
     return metrics.series(default_slice(observations(spark, tables)), "maxtemp")
 
 
 def rainfall_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart points (location, date, rainfall), one per dated row."""
     return metrics.series(default_slice(observations(spark, tables)), "rainfall")
 
 
 def humidity_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart points (location, date, humidity3pm), one per dated row."""
     return metrics.series(default_slice(observations(spark, tables)), "humidity3pm")
 
 
@@ -96,6 +105,7 @@ HUMIDITY_SERIES_SQL = "SELECT location, date, humidity3pm FROM observations WHER
 
 
 def rainfall_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rainfall per location over the default slice."""
     return metrics.rainfall_by_location(default_slice(observations(spark, tables)))
 
 
@@ -104,6 +114,7 @@ RAINFALL_BY_LOCATION_SQL = ("SELECT location, avg(rainfall) AS avg_rainfall FROM
 
 
 def rainiest_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """The five locations with the highest mean rainfall."""
     return metrics.rainiest_locations(default_slice(observations(spark, tables)))
 
 
@@ -113,6 +124,7 @@ RAINIEST_LOCATIONS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY avg_rainfall
 
 
 def annual_rainfall(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rainfall per calendar year, all locations pooled."""
     return metrics.annual_rainfall(default_slice(observations(spark, tables)))
 
 
@@ -121,15 +133,18 @@ ANNUAL_RAINFALL_SQL = ("SELECT CAST(year(date) AS INT) AS year, avg(rainfall) AS
 
 
 def humidity_bins(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dated row with its equal-width 3 pm humidity bin and label."""
     rows = default_slice(observations(spark, tables)).select("location", "date", "humidity3pm")
     return binning.humidity_bins(rows)
 
 
 def rain_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of rows followed by rain per humidity bin of the default slice."""
     return binning.rain_probability(default_slice(observations(spark, tables)))
 
 
 def rainiest_locations_by_season(spark: SparkSession, tables: str) -> DataFrame:
+    """The five rainiest locations within each southern season."""
     return metrics.rainiest_locations_by_season(observations(spark, tables))
 
 
@@ -142,6 +157,7 @@ RAINIEST_LOCATIONS_BY_SEASON_SQL = (
 
 
 def kpis_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures per location, as if each were chosen alone."""
     obs = default_slice(observations(spark, tables)).where(F.col("location").isNotNull())
     return metrics.kpis_by(obs, ["location"])
 
@@ -151,6 +167,7 @@ KPIS_BY_LOCATION_SQL = (f"SELECT location, {_KPI_SQL} FROM observations "
 
 
 def kpis_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures per calendar year."""
     return metrics.kpis_by(default_slice(observations(spark, tables)), [F.year("date").alias("year")])
 
 
@@ -159,6 +176,7 @@ KPIS_BY_YEAR_SQL = (f"SELECT CAST(year(date) AS INT) AS year, {_KPI_SQL} FROM ob
 
 
 def kpi_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures for every location x season x rain-today choice, All included."""
     return metrics.kpi_cube(observations(spark, tables))
 
 
@@ -177,6 +195,7 @@ KPI_CUBE_SQL = (
 
 
 def annual_rainfall_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rainfall and rows per location and calendar year."""
     return metrics.annual_rainfall_by_location(observations(spark, tables))
 
 
@@ -187,16 +206,19 @@ ANNUAL_RAINFALL_BY_LOCATION_SQL = (
 
 
 def rain_probability_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Rain probability by humidity bin, bins spanning each location's own slice."""
     obs = default_slice(observations(spark, tables)).where(F.col("location").isNotNull())
     return binning.rain_probability(obs, group=["location"])
 
 
 def rain_probability_by_season(spark: SparkSession, tables: str) -> DataFrame:
+    """Rain probability by humidity bin, bins spanning each season's own slice."""
     obs = with_calendar(default_slice(observations(spark, tables)))
     return binning.rain_probability(obs, group=["season"])
 
 
 def daily_location_means(spark: SparkSession, tables: str) -> DataFrame:
+    """One chart point per location and day, averaging repeated reports."""
     return metrics.daily_location_means(observations(spark, tables))
 
 
@@ -207,6 +229,7 @@ DAILY_LOCATION_MEANS_SQL = (
 
 
 def monthly_means_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location and calendar month, means of the three charted measures."""
     return metrics.monthly_means_by_location(observations(spark, tables))
 
 
@@ -217,6 +240,7 @@ MONTHLY_MEANS_BY_LOCATION_SQL = (
 
 
 def calendar_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations with year, month and southern season added."""
     return with_calendar(observations(spark, tables))
 
 

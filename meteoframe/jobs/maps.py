@@ -9,6 +9,7 @@ from meteoframe.sources.tables import cities, observations
 
 
 def city_table_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The city table with a flag for rows that can be placed on the map."""
     return city_ops.city_table_check(cities(spark, tables))
 
 
@@ -17,6 +18,7 @@ CITY_TABLE_CHECK_SQL = ("SELECT city, lat, lon, temp, humidity, coalesce(lat IS
 
 
 def map_centre(spark: SparkSession, tables: str) -> DataFrame:
+    """Plain mean of the city coordinates."""
     return city_ops.map_centre(cities(spark, tables))
 
 
@@ -24,6 +26,7 @@ MAP_CENTRE_SQL = "SELECT avg(lat) AS lat, avg(lon) AS lon FROM cities"
 
 
 def city_markers(spark: SparkSession, tables: str) -> DataFrame:
+    """One marker per placeable city with its HTML popup."""
     return city_ops.city_markers(cities(spark, tables))
 
 
@@ -35,6 +38,7 @@ CITY_MARKERS_SQL = (f"SELECT city, lat, lon, {_POPUP_SQL} AS popup FROM cities "
 
 
 def city_map_layer(spark: SparkSession, tables: str) -> DataFrame:
+    """Markers together with the map centre on every row."""
     return city_ops.city_map_layer(cities(spark, tables))
 
 
@@ -44,6 +48,7 @@ CITY_MAP_LAYER_SQL = (f"SELECT city, lat, lon, {_POPUP_SQL} AS popup, "
 
 
 def city_markers_observed(spark: SparkSession, tables: str) -> DataFrame:
+    """Markers carrying observed means instead of the fixed readings."""
     return city_ops.city_markers_observed(cities(spark, tables), observations(spark, tables))
 
 

@@ -12,6 +12,7 @@ _COLS = ", ".join(OBSERVATION_COLUMNS)
 
 
 def distinct_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """The location filter's option list (null included once)."""
     return quality.distinct_locations(observations(spark, tables))
 
 
@@ -19,6 +20,7 @@ DISTINCT_LOCATIONS_SQL = "SELECT DISTINCT location FROM observations"
 
 
 def date_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Earliest and latest observation date, the date filter's default."""
     return quality.date_bounds(observations(spark, tables))
 
 
@@ -26,6 +28,7 @@ DATE_BOUNDS_SQL = "SELECT min(date) AS min_date, max(date) AS max_date FROM obse
 
 
 def date_bounds_by_location(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location: first and last day, distinct days and rows."""
     return quality.date_bounds_by_location(observations(spark, tables))
 
 
@@ -35,6 +38,7 @@ DATE_BOUNDS_BY_LOCATION_SQL = (
 
 
 def observations_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows stored more than once with identical values, with their copy count."""
     return quality.exact_duplicates(observations(spark, tables))
 
 
@@ -43,6 +47,7 @@ OBSERVATIONS_EXACT_DUPLICATES_SQL = (f"SELECT {_COLS}, CAST(count(*) AS BIGINT)
 
 
 def observations_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Observations with exact repeats removed."""
     return quality.dedup(observations(spark, tables))
 
 
@@ -50,6 +55,7 @@ OBSERVATIONS_DEDUP_SQL = f"SELECT DISTINCT {_COLS} FROM observations"
 
 
 def conflicting_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Station days reported more than once with differing values."""
     return quality.conflicting_reports(observations(spark, tables))
 
 
@@ -61,6 +67,7 @@ CONFLICTING_REPORTS_SQL = (
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Null count of every stored column."""
     return quality.null_profile(observations(spark, tables))
 
 
@@ -71,6 +78,7 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def text_value_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count of each exact value of the categorical text columns."""
     return quality.text_value_profile(observations(spark, tables))
 
 
@@ -80,6 +88,7 @@ TEXT_VALUE_PROFILE_SQL = " UNION ALL ".join(
 
 
 def location_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Location spellings that differ only by case or surrounding white space."""
     return quality.location_name_variants(observations(spark, tables))
 
 
@@ -91,6 +100,7 @@ LOCATION_NAME_VARIANTS_SQL = (
 
 
 def raintomorrow_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location, next-day pairs whose rain flags agree."""
     return consistency.raintomorrow_consistency(observations(spark, tables))
 
 
@@ -103,18 +113,22 @@ RAINTOMORROW_CONSISTENCY_SQL = (
 
 
 def approx_humidity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of 3 pm humidity per location."""
     return approx.humidity_quantiles(observations(spark, tables))
 
 
 def approx_distinct_locations_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate number of reporting locations per year."""
     return approx.distinct_locations_by_year(observations(spark, tables))
 
 
 def approx_heavy_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Locations holding at least one percent of all rows."""
     return approx.heavy_locations(observations(spark, tables))
 
 
 def station_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location and year, the share of calendar days with a report."""
     return quality.station_coverage(observations(spark, tables))
 
 

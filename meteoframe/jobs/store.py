@@ -27,6 +27,7 @@ def _seeded_store(spark: SparkSession, tables: str, name: str) -> tuple[store.Ob
 
 
 def store_double_append(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored table after appending the observations twice, read back."""
     table = store.ObservationStore(spark, os.path.join(run_dir(spark, "double_append"), "observations")).create()
     obs = observations(spark, tables)
     table.append(obs)
@@ -35,11 +36,13 @@ def store_double_append(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def store_partitioned_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """The observations rewritten partitioned by year, read back."""
     return store.write_partitioned_by_year(observations(spark, tables),
                                            os.path.join(run_dir(spark, "by_year"), "observations"))
 
 
 def csv_load_to_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored table after the loader appended every landing file."""
     table, base = _seeded_store(spark, tables, "csv_load")
     loader.load_landing(table, landing_lines(spark, tables), os.path.join(base, "reports"))
     return table.read()
@@ -58,6 +61,7 @@ def incremental_file_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def observations_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored table after merging landing rows by location and date."""
     rows = landing.parse_landing(landing_lines(spark, tables), keep=("arrived_at",))
     merged = loader.merge_latest(observations(spark, tables), rows)
     path = os.path.join(run_dir(spark, "upsert"), "observations")
@@ -66,6 +70,7 @@ def observations_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline row of the default slice; its chart tables are written beside it."""
     return snapshot(observations(spark, tables), cities(spark, tables), SliceSpec(),
                     os.path.join(run_dir(spark, "dashboard"), "charts"))
 
