@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meteoframe.llm import exact_dedup, mixing
+from meteoframe.llm import exact_dedup, mixing, packing, token_files
 from meteoframe.llm.tables import documents
+from meteoframe.session import run_dir
 
 SOURCE_TEMPER = 0.7
 """Exponent that flattens the sources' shares in the training mixture."""
 
 
+TOKENIZER = "word_bpe_49k.json"
+"""The tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences of 2048 ids."""
+    pieces = packing.pack_documents(documents(spark, tables), tokenizer_path(), length=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the documents' token files and lists what they hold when read back."""
+    path = run_dir(spark, "token_files")
+    token_files.write_token_files(documents(spark, tables), path, tokenizer_path(), end_id=2)
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The documents repeated to tempered source shares, shuffled; ``copy`` numbers a document's copies."""
     docs = documents(spark, tables)
