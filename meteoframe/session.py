@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +11,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Jobs that write tables, checkpoints or models put them under it, since
-    every executor can reach it and it outlives a lost executor. Only a
-    local-mode session without the setting gets a folder of its own; on a
-    cluster the setting is required, never a machine-local folder."""
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if base:
-        return base
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that write tables need a shared folder")
-    base = tempfile.mkdtemp(prefix="meteoframe-")
-    spark.conf.set(CHECKPOINT_CONF, base)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or what
+    ``SparkContext.setCheckpointDir`` was given).
+
+    Jobs that write tables, checkpoints or models put them under it, since every
+    executor can reach it and it outlives a lost executor."""
+    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share: this job writes tables there")
     return base
 
 

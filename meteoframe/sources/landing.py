@@ -116,20 +116,16 @@ def _with_reason(joined: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Hash-partition lines by file when the scan gives fewer partitions than
-    there are cores (a small or unsplittable input), so the CPU-bound parse
-    uses every core; a large, already split input is left as it is."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "file_id")
+def by_file(lines: DataFrame) -> DataFrame:
+    """Lines dealt out by file over the session's shuffle partitions: parsing
+    takes far longer than reading, and each file's header is needed beside its lines."""
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_id")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line 2 on, not empty) joined to their file's header, with
     their split fields and a ``reason`` that is null for a loadable line."""
-    data = _with_fields(spread(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))))
+    data = _with_fields(by_file(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))))
     return _with_reason(data.join(file_headers(lines), "file_id", "inner"))
 
 

@@ -1,9 +1,8 @@
 """The stored observation table.
 
 A Parquet folder on the shared file system, written in *load batches*: each
-append goes to its own ``load_id=<id>`` partition, and only then is the batch
-recorded in a small ledger table next to it (with the landing ``file_id``s it
-carried). Readers see committed batches only, so an append is all-or-nothing
+append goes to its own ``load_id=<id>`` partition, as do the landing ``file_id``s
+it carried, and only then does one row in a small ledger table commit both. Readers see committed batches only, so an append is all-or-nothing
 even though Spark writes one file per task: a job that dies mid-write leaves
 an uncommitted partition that no reader sees, and a restart simply loads those
 files again under a new batch. The ledger is also the record of which landing
@@ -11,7 +10,6 @@ files are already in the table."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
@@ -21,11 +19,8 @@ from pyspark.sql import types as T
 
 from meteoframe.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("load_id", T.StringType(), False),
-    T.StructField("file_id", T.LongType(), True),
-    T.StructField("committed_at", T.TimestampType(), False),
-])
+COMMIT_SCHEMA = "load_id string, committed_at timestamp"
+FILES_SCHEMA = "file_id bigint, load_id string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,15 +48,24 @@ class ObservationStore:
         self.path = path
         self.data_path = os.path.join(path, "data")
         self.ledger_path = os.path.join(path, "ledger")
+        self.files_path = os.path.join(path, "files")
 
     def create(self) -> "ObservationStore":
         """Create the table if absent: an empty committed ledger."""
         if not path_exists(self.spark, self.ledger_path):
-            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
+            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.ledger_path)
         return self
 
+    def commits(self) -> DataFrame:
+        """One row per committed batch."""
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.ledger_path)
+
     def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        """Committed batches with the landing files that each of them carried."""
+        if not path_exists(self.spark, self.files_path):
+            return self.commits().select("load_id", F.lit(None).cast("bigint").alias("file_id"), "committed_at")
+        files = self.spark.read.schema(FILES_SCHEMA).option("basePath", self.files_path).parquet(self.files_path)
+        return self.commits().join(files, "load_id", "left").select("load_id", "file_id", "committed_at")
 
     def loaded_files(self) -> DataFrame:
         return self.ledger().where(F.col("file_id").isNotNull()).select("file_id").distinct()
@@ -72,19 +76,17 @@ class ObservationStore:
         return self.append_batch(batch, file_ids, uuid.uuid4().hex)
 
     def append_batch(self, batch: DataFrame, file_ids: DataFrame | None, load_id: str) -> str:
-        """Append under a caller-chosen batch id. Re-running the same id (a
-        replayed stream batch) rewrites that batch and commits it once."""
-        rows = conform_batch(batch)
-        rows.write.mode("overwrite").parquet(os.path.join(self.data_path, f"load_id={load_id}"))
-        if self.ledger().where(F.col("load_id") == load_id).limit(1).count() > 0:
+        """Append under a caller-chosen batch id. A committed id (a replayed stream
+        batch) is left as it is. Rows and file ids are written first; the one row
+        that commits both is a single file, so it is there or it is not."""
+        if not self.commits().where(F.col("load_id") == load_id).isEmpty():
             return load_id
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if file_ids is None:
-            entries = self.spark.createDataFrame([(load_id, None, now)], LEDGER_SCHEMA)
-        else:
-            entries = file_ids.select(F.lit(load_id).alias("load_id"), F.col("file_id").cast("bigint"),
-                                      F.lit(now).cast("timestamp").alias("committed_at"))
-        entries.write.mode("append").parquet(self.ledger_path)
+        part = f"load_id={load_id}"
+        conform_batch(batch).write.mode("overwrite").parquet(os.path.join(self.data_path, part))
+        if file_ids is not None:
+            file_ids.select(F.col("file_id").cast("bigint")).write.mode("overwrite").parquet(os.path.join(self.files_path, part))
+        commit = self.spark.range(1).coalesce(1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("committed_at"))
+        commit.write.mode("append").parquet(self.ledger_path)
         return load_id
 
     def read(self) -> DataFrame:
@@ -94,7 +96,7 @@ class ObservationStore:
         schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("load_id", T.StringType())])
         data = (self.spark.read.schema(schema).option("basePath", self.data_path)
                 .parquet(self.data_path))
-        committed = self.ledger().select("load_id").distinct()
+        committed = self.commits().select("load_id").distinct()
         return data.join(committed, "load_id", "left_semi").select(*OBSERVATION_COLUMNS)
 
 

@@ -119,29 +119,24 @@ def top_locations(current: DataFrame, k: int = 5) -> DataFrame:
 
 
 def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> StreamingQuery:
-    """Daily rainfall totals per location, accepting rows whose file arrived
-    before midnight UTC of day ``date + 31``; later rows go to ``late``.
-
-    The on-time test is explicit and per row, so it does not depend on how
-    files are grouped into micro-batches. The watermark on the observation
-    day only lets Spark drop a day's state once the stream has moved a cutoff
-    past it, keeping state bounded by the cutoff window, not by history.
-    Because files arrive after their last day and are read in arrival order,
-    every on-time row is newer than the watermark, so the watermark never
-    drops a row the explicit test accepts."""
-    rows = parsed_rows(files, ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull())
-    deadline = utc_midnight(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
-    flagged = rows.withColumn("_on_time", F.col("arrived_at") < deadline)
-    late_q = (flagged.where(~F.col("_on_time")).drop("_on_time")
-              .writeStream.option("checkpointLocation", os.path.join(checkpoint, "late"))
-              .foreachBatch(lambda b, i: b.write.mode("overwrite").parquet(_batch_path(late, i)))
-              .trigger(availableNow=True).start())
-    on_time = (flagged.where(F.col("_on_time"))
-                      .withColumn("day", utc_midnight(F.col("date")))
-                      .withWatermark("day", f"{LATE_CUTOFF_DAYS} days"))
-    agg = (on_time.groupBy("location", "date", "day")
-                  .agg(F.sum("rainfall").alias("total_rainfall"), F.count(F.lit(1)).alias("n_rows"))
-                  .select("location", "date", "total_rainfall", "n_rows"))
-    q = _run(agg, _updates_sink(out), os.path.join(checkpoint, "daily"), "update")
-    late_q.awaitTermination()
-    return q
+    """Daily rainfall per location, accepting rows whose file arrived before
+    midnight UTC of day ``date + 31``; later rows go to ``late``.
+
+    The test looks at each row alone, and each micro-batch writes its own sums,
+    which :func:`daily_totals` adds up. No state is kept and no watermark needed,
+    so a row with a wrong, far date cannot make others late."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = parsed_rows(batch, ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull())
+        on_time = F.col("arrived_at") < utc_midnight(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
+        rows.where(~on_time).write.mode("overwrite").parquet(_batch_path(late, batch_id))
+        sums = rows.where(on_time).groupBy("location", "date").agg(
+            F.sum("rainfall").alias("total_rainfall"), F.count(F.lit(1)).alias("n_rows"))
+        sums.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+
+    return _run(files, handle, checkpoint)
+
+
+def daily_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals so far of :func:`daily_rainfall`."""
+    sums = spark.read.schema("location string, date date, total_rainfall double, n_rows bigint").parquet(out)
+    return sums.groupBy("location", "date").agg(F.sum("total_rainfall").alias("total_rainfall"), F.sum("n_rows").alias("n_rows"))

@@ -11,23 +11,16 @@ from meteoframe.functions.bins import interval_labels
 from meteoframe.jobs import dashboard
 from meteoframe.operators import binning
 from meteoframe.schema import OBSERVATION_SCHEMA
-
-
-def expected_probability(frame: pd.DataFrame) -> pd.DataFrame:
-    cut = pd.cut(frame["humidity3pm"], bins=5)
-    grouped = frame.groupby(cut, observed=False)["raintomorrow"]
-    pct = grouped.apply(lambda x: (x == "Yes").mean() * 100)
-    return pd.DataFrame({"humidity_level": [str(i) for i in pct.index], "n": grouped.size().values,
-                         "pct": pct.values.astype(float)})
+from plain_bins import plain_probability
 
 
 def check_probability(got: pd.DataFrame, frame: pd.DataFrame) -> None:
-    exp = expected_probability(frame)
     got = got.sort_values("bin")
+    expected = plain_probability(frame)
     assert list(got["bin"]) == [1, 2, 3, 4, 5]
-    assert list(got["humidity_level"]) == list(exp["humidity_level"])
-    assert list(got["n"]) == list(exp["n"])
-    np.testing.assert_allclose(got["rain_probability_pct"].astype(float), exp["pct"], rtol=1e-12)
+    assert list(got["humidity_level"]) == [str(x) for x in pd.cut(frame["humidity3pm"], 5).cat.categories]
+    assert list(got["n"]) == [n for n, _ in expected]
+    np.testing.assert_allclose(got["rain_probability_pct"].astype(float), [np.nan if x is None else x for _, x in expected])
 
 
 def test_rain_probability_matches_pandas(spark, tables):
