@@ -139,3 +139,14 @@ def test_date_range_prunes_year_partitions(spark, tables):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     obs = spark.read.parquet(os.path.join(tables, "observations.parquet"))
     assert sliced.count() == apply_filters(obs, spec).count()
+
+
+def test_files_of_a_crashed_batch_are_not_loaded(spark):
+    table = ObservationStore(spark, os.path.join(run_dir(spark, "t"), "obs")).create()
+    files = spark.createDataFrame([(1,), (2,)], "file_id long")
+    table.append_batch(spark.createDataFrame([("A",)], "location string"), files, "first")
+    # Part of another batch's file ids, as a crash before its commit leaves them.
+    spark.createDataFrame([(3,)], "file_id long").write.parquet(os.path.join(table.files_path, "load_id=crashed"))
+    assert sorted(r.file_id for r in table.loaded_files().collect()) == [1, 2]
+    table.append_batch(spark.createDataFrame([("other",)], "location string"), files, "first")
+    assert [r.location for r in table.read().collect()] == ["A"]
