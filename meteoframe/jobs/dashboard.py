@@ -239,6 +239,21 @@ MONTHLY_MEANS_BY_LOCATION_SQL = (
     "FROM observations WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2")
 
 
+def monthly_rainfall_anomaly(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each month's mean rainfall lies above or below that calendar month's mean over all years."""
+    return metrics.monthly_rainfall_anomaly(observations(spark, tables))
+
+
+MONTHLY_RAINFALL_ANOMALY_SQL = """
+WITH dated AS (SELECT location, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, rainfall
+               FROM observations WHERE location IS NOT NULL AND date IS NOT NULL),
+     normals AS (SELECT location, month, avg(rainfall) AS normal_rainfall FROM dated GROUP BY ALL),
+     months AS (SELECT location, year, month, avg(rainfall) AS avg_rainfall FROM dated GROUP BY ALL)
+SELECT location, year, month, avg_rainfall, normal_rainfall,
+       CASE WHEN abs(avg_rainfall - normal_rainfall) < 1e-9 THEN 0 ELSE avg_rainfall - normal_rainfall END AS anomaly
+FROM months JOIN normals USING (location, month)"""
+
+
 def calendar_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Observations with year, month and southern season added."""
     return with_calendar(observations(spark, tables))

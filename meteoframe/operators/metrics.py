@@ -209,3 +209,18 @@ def annual_rainfall_by_location(df: DataFrame) -> DataFrame:
               .groupBy("location", F.year("date").alias("year"))
               .agg(F.avg("rainfall").alias("avg_rainfall"),
                    F.count(F.lit(1)).alias("n_rows")))
+
+
+def monthly_rainfall_anomaly(observations: DataFrame) -> DataFrame:
+    """Per location, year and month: mean rainfall, that calendar month's mean over
+    all years, and the difference. The rows are summed once per month; the normal
+    comes from those sums, of which a calendar month has one per year."""
+    months = (observations.where(F.col("location").isNotNull() & F.col("date").isNotNull())
+              .groupBy("location", F.year("date").alias("year"), F.month("date").alias("month"))
+              .agg(F.sum("rainfall").alias("total"), F.count("rainfall").alias("rows")))
+    years = Window.partitionBy("location", "month")
+    normal = F.sum("total").over(years) / F.nullif(F.sum("rows").over(years), F.lit(0))
+    found = months.select("location", "year", "month", (F.col("total") / F.nullif("rows", F.lit(0))).alias("avg_rainfall"),
+                          normal.alias("normal_rainfall"))
+    difference = F.col("avg_rainfall") - F.col("normal_rainfall")
+    return found.withColumn("anomaly", F.when(F.abs(difference) < 1e-9, 0.0).otherwise(difference))
