@@ -45,7 +45,7 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     texts = {1: "a a a a b b c", 2: "a a b b b b d", 3: "x y", 4: None, 5: " \n", 6: "c b a b a a a"}
     docs = spark.createDataFrame([(i, "k", t) for i, t in texts.items()], "doc_id long, term string, text string")
     lanes = 640
-    prints = {r.doc_id: r.fingerprint for r in weighted_sampling.fingerprints(docs, "doc_id", lanes=lanes).collect()}
+    prints = {r.doc_id: r.fingerprint for r in docs.select("doc_id", weighted_sampling.fingerprint(F.col("text"), lanes).alias("fingerprint")).collect()}
     assert prints[1] == prints[6] and prints[4] == prints[5]
     digits = weighted_sampling.LANE_HEX
     for one in texts:
@@ -60,4 +60,4 @@ def test_likeness(spark):
     row = spark.createDataFrame([("00010002", "00010003")], "a string, b string")
     assert row.select(weighted_sampling.likeness(F.col("a"), F.col("b"), lanes=2)).first()[0] == 0.5
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert weighted_sampling.fingerprints(none, "doc_id").count() == 0
+    assert none.select(weighted_sampling.fingerprint(F.col("text"))).collect() == []
