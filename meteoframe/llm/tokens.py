@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,16 +21,31 @@ class TextEncoder:
 
     If the tokenizer drops white space, words on either side of a space or line
     break cannot influence each other. Texts are then encoded word by word, and
-    each distinct word only once; the ids are those of the whole text."""
+    each distinct word only once; the ids are those of the whole text. If it also
+    parts words from the signs after them and ignores case, a word's ids are put
+    together from those of its plain form and of the signs."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {"": b""}
         self.by_word = self._ids("One t\nwo  ") == self._ids("One") + self._ids("t") + self._ids("wo")
+        self.by_core = self._ids("One.### tWo,") == b"".join(map(self._ids, ("one", ".###", "two", ",")))
 
     def _ids(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _learn(self, words: list[str]) -> None:
+        if words:
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(words, found))
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        """A word's plain form and the signs after it, if they are encoded apart."""
+        core = word.rstrip(string.punctuation)
+        if not core.isalpha():
+            return word, ""
+        return core.lower() if core.isascii() else core, word[len(core):]
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids(text)
@@ -38,8 +55,12 @@ class TextEncoder:
         if new:
             if len(self.known) > KNOWN_WORDS:
                 self.known, new = {"": b""}, list(distinct)
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, np.asarray(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+            if self.by_core:
+                parts = [self._parts(word) for word in new]
+                self._learn([part for part in {part for pair in parts for part in pair} if part not in self.known])
+                self.known.update((word, self.known[core] + self.known[signs]) for word, (core, signs) in zip(new, parts))
+            else:
+                self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
