@@ -61,3 +61,11 @@ def test_likeness(spark):
     assert row.select(weighted_sampling.likeness(F.col("a"), F.col("b"), lanes=2)).first()[0] == 0.5
     none = spark.createDataFrame([], "doc_id long, text string")
     assert none.select(weighted_sampling.fingerprint(F.col("text"))).collect() == []
+
+
+def test_long_texts_are_sampled_whole():
+    words = [b"w%d" % (i % 7000) for i in range(10_000)]
+    least = weighted_sampling.samples(b" ".join(words))
+    assert (least == weighted_sampling.samples(b"\n".join(reversed(words)))).all()
+    parts = [weighted_sampling.samples(b" ".join(w for w in words if int(w[1:]) % 4 == part)) for part in range(4)]
+    assert (least == [min(lane) for lane in zip(*parts)]).all()
