@@ -1,37 +1,39 @@
-"""Language-model scores from a weighted backoff automaton.
-
-Contexts are states, and each state has an arc for every word that is kept for
-it. A word without an arc follows the state's failure arc to the next shorter
-context, at a price, and tries again there. One pass from left to right carries
-the state and adds up the logarithms.
-
-Words and n-grams that make up at least :data:`SHARE` of the training tokens are
-kept in the automaton: there cannot be more than 1 / SHARE of them in any order,
-however large the corpus, so the automaton fits on every worker. The counts of
-all other words grow with the corpus; they stay a table, and the texts' words
-are joined with it.
+"""Language-model scores of texts from interpolated n-gram counts.
+
+A word's probability after some words is its discounted share there, plus what
+the discounts freed times its probability after one word less. Written as
+logarithms, that is a sum with one term for each n-gram that ends at the word or
+just before it. So a text's score is the sum of one value per n-gram in it, and
+texts are scored by a join of their n-grams with the table of values.
+
+The table grows with the corpus: every word is in it, and every longer n-gram
+seen at least :data:`LEAST` times. The values of the most frequent n-grams are
+also sent to every worker. That changes no score; it spares the join the n-grams
+that are in very many texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meteoframe.llm.tables import kept_table
 
 ORDER = 3
-SHARE = 2e-6
-"""Least share of the training tokens at which an n-gram is kept."""
 LEAST = 2
-"""Least number of times an n-gram is seen, in a small corpus."""
+"""Least number of times that an n-gram of two or more words is seen."""
+SHARE = 2e-6
+"""Share of the training tokens from which an n-gram's value is sent to every
+worker: at most 1 / SHARE n-grams of each size."""
 DISCOUNT = 0.75
-"""What each kept n-gram's count gives up to the words not seen in its context."""
+"""What each n-gram's count gives up to the words not seen in its context."""
 END = np.uint64(xxh64_intdigest(b"\n")).astype(np.int64)
 """Stands for the end of a text: no word is a line break."""
 
@@ -55,147 +57,95 @@ def found_at(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-@dataclass
-class Grams:
-    """The kept n-grams: ``keys[0]`` are word hashes; in higher orders a key is the
-    position of the n-gram without its last word, times the number of words, plus
-    that word's position. All sorted, each with its ``counts``."""
-    keys: list[np.ndarray]
-    counts: list[np.ndarray]
-
-    def ending_at(self, tokens: np.ndarray, order: int) -> list[np.ndarray]:
-        """For every order up to ``order``: the kept n-gram that ends at each token, or -1."""
-        words = found_at(self.keys[0], tokens)
-        ends = [words]
-        open_before = np.append(False, tokens[:-1] != END)
-        for keys in self.keys[1:order]:
-            ends.append(found_at(keys, self.longer(ends[-1], words, open_before)))
-        return ends
-
-    def longer(self, shorter: np.ndarray, words: np.ndarray, open_before: np.ndarray) -> np.ndarray:
-        """Keys of the n-grams one longer than ``shorter``; -1 where the parts are not kept."""
-        before = np.append(-1, shorter[:-1])
-        whole = open_before & (before >= 0) & (shorter >= 0)
-        return np.where(whole, before * len(self.keys[0]) + words, -1)
-
-
-def count_table(texts: DataFrame, name: str, grams: Grams | None = None) -> DataFrame:
-    """How often each word (``key``: its hash) occurs in ``texts``, or each n-gram
-    one longer than the longest in ``grams`` whose shorter parts are kept."""
-    shared = texts.sparkSession.sparkContext.broadcast(grams)
+def joined_key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of the n-gram that is ``prefix`` but for its last word and ``suffix`` but for its first."""
+    mixed = prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, _ = token_hashes(text.as_py() for text in batch.column(0))
-            if shared.value is not None:
-                ends = shared.value.ending_at(keys, len(shared.value.keys))
-                keys = shared.value.longer(ends[-1], ends[0], np.append(False, keys[:-1] != END))
-                keys = keys[keys >= 0]
-            distinct, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], names=["key", "count"])
 
-    found = texts.mapInArrow(counted, "key bigint, count bigint")
-    return kept_table(found.groupBy("key").agg(F.sum("count").alias("count")), name)
+def ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size up to ``order``: the places where n-grams end, and the keys of
+    their prefixes, their suffixes and themselves. None reaches over a text's end.
+    A word's key is its hash, its prefix 0 and its suffix itself."""
+    ends = np.arange(len(tokens))
+    keys = tokens
+    yield ends, np.zeros_like(tokens), tokens, tokens
+    for _ in range(1, order):
+        follows = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[:-1]] != END))
+        prefix, suffix = keys[follows], keys[follows + 1]
+        ends, keys = ends[follows + 1], joined_key(prefix, suffix)
+        yield ends, prefix, suffix, keys
 
 
-@dataclass
-class Automaton:
-    """States are 0 (no context), then the kept words, then the longer contexts.
-    An arc's key is its state times the number of words, plus the word."""
-    words: np.ndarray
-    arcs: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
-    failure: np.ndarray
-    failure_weights: np.ndarray
-
-    def scores(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Each text's sum of log10 probabilities, from all texts' ``words`` (their
-        positions, or -1 for a word that is not kept, whose own probability is left
-        out). All texts advance together, one word at a time."""
-        order = np.argsort(-sizes, kind="stable")
-        sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
-        state, total = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
-        active = len(sizes)
-        for step in range(sizes[0] if len(sizes) else 0):
-            while sizes[active - 1] <= step:
-                active -= 1
-            word = words[starts[:active] + step]
-            at = np.arange(active)
-            while len(at):
-                arc = found_at(self.arcs, np.where(word[at] < 0, -1, state[at] * len(self.words) + word[at]))
-                taken = arc >= 0
-                total[at[taken]] += self.weights[arc[taken]]
-                state[at[taken]] = self.targets[arc[taken]]
-                at = at[~taken & (state[at] > 0)] if not taken.all() else at[:0]
-                total[at] += self.failure_weights[state[at]]
-                state[at] = self.failure[state[at]]
-                at = at[(state[at] > 0) | (word[at] >= 0)]
-        result = np.empty(len(sizes))
-        result[order] = total
-        return result
-
-
-def build(grams: Grams, total: int, word_discount: float) -> Automaton:
-    """The automaton of the kept n-grams. In each context a count gives up
-    ``DISCOUNT``; what is free, with the share of n-grams that are not kept, goes to
-    the shorter context, so that the probabilities of each state add up to one."""
-    size = len(grams.keys[0])
-    first_state = np.cumsum([0, 1, *[len(k) for k in grams.keys[:-1]]])
-    chance = (grams.counts[0] - word_discount) / max(1, total)
-    arcs, weights = [np.arange(size)], [chance]
-    targets = [1 + np.arange(size) if len(grams.keys) > 1 else np.zeros(size, np.int64)]
-    failure, failure_weights = [np.zeros(1, np.int64)], [np.ones(1)]
-    ends_with = np.zeros(size, np.int64)
-    for order in range(1, len(grams.keys)):
-        context, word = np.divmod(grams.keys[order], max(1, size))
-        kept = (grams.counts[order] - DISCOUNT) / grams.counts[order - 1][context]
-        free = 1 - np.bincount(context, kept, minlength=len(grams.keys[order - 1]))
-        suffix = (word if order == 1 else
-                  found_at(grams.keys[order - 1], ends_with[context] * size + word))
-        chance = kept + free[context] * chance[suffix]
-        arcs.append((first_state[order] + context) * size + word)
-        weights.append(chance)
-        longest = order == len(grams.keys) - 1
-        targets.append((first_state[order] + suffix) if longest else first_state[order + 1] + np.arange(len(word)))
-        failure.append(np.zeros(len(free), np.int64) if order == 1 else first_state[order - 1] + ends_with)
-        failure_weights.append(free)
-        ends_with = suffix
-    return Automaton(grams.keys[0], np.concatenate(arcs), np.concatenate(targets), np.log10(np.concatenate(weights)),
-                     np.concatenate(failure), np.log10(np.maximum(np.concatenate(failure_weights), 1e-12)))
+def count_table(texts: DataFrame, order: int) -> DataFrame:
+    """How often each word and each longer n-gram seen :data:`LEAST` times occurs
+    in ``texts``: ``size``, ``prefix``, ``suffix``, ``count`` and ``key``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, _ = token_hashes(text.as_py() for text in batch.column(0))
+            for size, (_, prefix, suffix, keys) in enumerate(ngrams(tokens, order), 1):
+                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), size)), pa.array(prefix[first]), pa.array(suffix[first]), pa.array(counts)],
+                    names=["size", "prefix", "suffix", "count"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, prefix, suffix = (batch.column(i).to_numpy() for i in range(3))
+            keys = np.where(size == 1, suffix, joined_key(prefix, suffix))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=["size", "prefix", "suffix", "count", "key"])
+
+    columns = "size bigint, prefix bigint, suffix bigint, count bigint"
+    counts = texts.mapInArrow(counted, columns).groupBy("size", "prefix", "suffix").agg(F.sum("count").alias("count"))
+    seen = counts.where((F.col("size") == 1) | (F.col("count") >= LEAST))
+    return kept_table(seen.mapInArrow(keyed, f"{columns}, key bigint"), "ngram_counts")
 
 
 @dataclass
 class Model:
-    """``counts`` of all training words, their sum, number and discount, and the automaton."""
-    counts: DataFrame
+    """``values`` has what each n-gram (``key``) adds to a text's ``known`` words and to
+    its ``base`` and ``score``, above those of a text of unseen words; ``count`` is
+    how often it was seen. ``total`` and ``distinct`` count the training words, and
+    ``unseen`` is the probability that all words share that training lacks."""
+    values: DataFrame
     total: int
     distinct: int
-    discount: float
-    automaton: Automaton
-    kept_counts: np.ndarray
+    unseen: float
+    order: int
 
 
 def fit(texts: DataFrame, order: int = ORDER) -> Model:
     """A model of all whole ``texts`` (one binary column).
 
     A word's count gives up the share of words seen once: together that is the
-    chance of a new word (Good and Turing)."""
-    counts = count_table(texts, "word_counts")
-    total, distinct, once = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("key"), F.count_if(F.col("count") == 1)).first()
-    least = max(LEAST, SHARE * total)
-
-    def kept(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.where(F.col("count") >= least).orderBy("key").toArrow()
-        return rows["key"].to_numpy(), rows["count"].to_numpy()
-
-    words, word_counts = kept(counts)
-    grams = Grams([words], [word_counts])
-    for size in range(2, order + 1):
-        keys, found = kept(count_table(texts, f"{size}_gram_counts", grams))
-        grams = Grams([*grams.keys, keys], [*grams.counts, found])
+    chance of a new word (Good and Turing). In each context a count gives up
+    ``DISCOUNT``; what is free, with the share of n-grams that are not kept, goes to
+    the shorter context, so that the probabilities after each context add up to one."""
+    grams = count_table(texts, order)
+    words = grams.where("size = 1")
+    total, distinct, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("key"), F.count_if(F.col("count") == 1)).first()
     discount = min(0.9, max(0.1, once / max(1, distinct)))
-    return Model(counts, total, distinct, discount, build(grams, total, discount), word_counts)
+    unseen = max(1, distinct) * discount / max(1, total)
+    chance = (F.col("count") - discount) / max(1, total)
+    level = words.select("key", "count", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("base"),
+                         chance.alias("chance"), F.log10(chance / unseen).alias("gain"))
+    levels = []
+    for size in range(2, order + 1):
+        longer = grams.where(F.col("size") == size).select("prefix", "suffix", "count", "key")
+        taken = longer.groupBy(F.col("prefix").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("taken"))
+        free = (F.col("count") - F.coalesce("taken", F.lit(0))) / F.col("count")
+        level = kept_table(level.join(taken, "key", "left").withColumn("free", free).drop("taken"), f"{size - 1}_gram_values")
+        levels.append(level)
+        contexts = level.select(F.col("key").alias("prefix"), F.col("count").alias("context_count"), "free")
+        shorter = level.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter"))
+        passed_on = F.col("free") * F.col("shorter")
+        chance = (F.col("count") - DISCOUNT) / F.col("context_count") + passed_on
+        level = longer.join(contexts, "prefix").join(shorter, "suffix").select(
+            "key", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), chance.alias("chance"), F.log10(chance / passed_on).alias("gain"))
+    levels.append(kept_table(level.withColumn("free", F.lit(1.0)), f"{order}_gram_values"))
+    values = reduce(DataFrame.unionByName, levels).select("key", "count", "known", "base", (F.col("gain") + F.log10("free")).alias("score"))
+    return Model(values, total, distinct, unseen, order)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,43 +155,39 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     All words that training lacks share one probability in both scores. Rows that
     repeat an id are added up. An empty text has its end alone."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, model.kept_counts))
-    space = model.total + model.distinct + 1
+    often = F.col("count") >= max(LEAST, SHARE * model.total)
+    frequent = model.values.where(often).drop("count").orderBy("key").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
+    order, unseen = model.order, np.log10([1 / (model.total + model.distinct + 1), model.unseen])
 
     def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, kept_counts = shared.value
-        base = np.append(np.log10((kept_counts + 1) / space), 0)
+        frequent_keys, *values = shared.value
         for batch in batches:
             tokens, sizes = token_hashes(text.as_py() for text in batch.column(1))
-            words, of = found_at(automaton.words, tokens), np.repeat(np.arange(len(sizes)), sizes)
-            rare = np.flatnonzero(words < 0)
-            pairs = np.lexsort((tokens[rare], of[rare]))
-            doc, token = of[rare][pairs], tokens[rare][pairs]
-            first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (token[1:] != token[:-1]))[:len(doc)])
-            times = np.diff(np.append(first, len(doc)))
-            ids = batch.column(0)
-            none = pa.nulls(len(first), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(doc[first])), pa.array(token[first]), pa.array(times), none, none,
-                 none.cast(pa.float64()), none.cast(pa.float64())], names=COLUMNS)
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.zeros(len(sizes)), *(sizes * chance for chance in unseen)]
+            for ends, _, _, keys in ngrams(tokens, order):
+                at = found_at(frequent_keys, keys)
+                here, rare = at >= 0, at < 0
+                for i, value in enumerate(values):
+                    sums[i] += np.bincount(of[ends[here]], value[at[here]], minlength=len(sizes))
+                none = pa.nulls(int(rare.sum()), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(of[ends[rare]])), pa.array(keys[rare]), none, none,
+                     none.cast(pa.float64()), none.cast(pa.float64())], names=COLUMNS)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(tokens[np.cumsum(sizes) - sizes]), pa.array(np.zeros(len(sizes), np.int64)), pa.array(sizes),
-                 pa.array(np.bincount(of, words >= 0, minlength=len(sizes)).astype(np.int64)),
-                 pa.array(np.bincount(of, base[words], minlength=len(sizes))), pa.array(automaton.scores(words, sizes))],
-                names=COLUMNS)
+                [batch.column(0), pa.array(np.arange(len(sizes))), pa.array(sizes), pa.array(sums[0].astype(np.int64)),
+                 pa.array(sums[1]), pa.array(sums[2])], names=COLUMNS)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    parts = rows.mapInArrow(partly, "doc_id bigint, key bigint, times bigint, tokens bigint, known bigint, base double, score double")
-    parts = parts.join(model.counts, "key", "left")
-    seen = F.coalesce("count", F.lit(0))
-    chance = F.when(seen > 0, seen - model.discount).otherwise(max(1, model.distinct) * model.discount) / max(1, model.total)
+    parts = rows.mapInArrow(partly, "doc_id bigint, key bigint, tokens bigint, in_known bigint, in_base double, in_score double")
+    found = parts.join(model.values.where(~often).drop("count"), "key", "left").where("tokens is not null or score is not null")
 
-    def added(part: str, rare: Column) -> Column:
-        return F.sum(F.coalesce(part, F.lit(0)) + F.when(F.col("times") > 0, F.col("times") * rare).otherwise(0))
+    def added(name: str):
+        return F.sum(F.when(F.col("tokens").isNull(), F.col(name)).otherwise(F.col(f"in_{name}")))
 
-    return parts.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"), added("known", (seen > 0).cast("int")).alias("n_known"),
-        added("base", F.log10((seen + 1) / space)).alias("base_score"), added("score", F.log10(chance)).alias("score"))
+    return found.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), added("known").alias("n_known"),
+                                       added("base").alias("base_score"), added("score").alias("score"))
 
 
-COLUMNS = ["doc_id", "key", "times", "tokens", "known", "base", "score"]
+COLUMNS = ["doc_id", "key", "tokens", "in_known", "in_base", "in_score"]

@@ -96,34 +96,54 @@ def test_next_word_probabilities_add_up_to_one(spark):
         table = spark.createDataFrame([(i, f"{context} {w}") for i, w in enumerate([*words, "unheard"])] + [(-1, context)],
                                       "doc_id long, text string")
         scores = {r.doc_id: r.score for r in ngram_scores.score(table, model).collect()}
-        ends = end_scores(spark, model, [f"{context} {w}" for w in [*words, "unheard"]] + [context])
+        ends = end_scores([f"{context} {w}" for w in [*words, "unheard"]] + [context])
         before = scores[-1] - ends[-1]
         total = sum(10 ** (scores[i] - ends[i] - before) for i in range(len(words) + 1)) + 10 ** ends[-1]
         assert total == pytest.approx(1, abs=1e-6)
 
 
-def end_scores(spark, model, texts):
-    """log10 probability of the end after each text, by plain backoff over the automaton's arcs."""
-    automaton = model.automaton
-    arcs = dict(zip(automaton.arcs.tolist(), zip(automaton.targets.tolist(), automaton.weights.tolist())))
-    found = []
-    for text in texts:
-        tokens, _ = ngram_scores.token_hashes([text.encode()])
-        state = 0
-        for word in ngram_scores.found_at(automaton.words, tokens).tolist():
-            price = 0.0
-            while (key := state * len(automaton.words) + word) not in arcs or word < 0:
-                if state == 0:
-                    break
-                price += automaton.failure_weights[state]
-                state = int(automaton.failure[state])
-            if word >= 0:
-                state, weight = arcs[key]
-                price += weight
-        found.append(price)
+def plain_counts(texts):
+    sequences = [[*(t or "").lower().split(), "\n"] for t in texts]
+    return Counter(tuple(s[i:i + n]) for s in sequences for n in (1, 2, 3) for i in range(len(s) - n + 1))
+
+
+def plain_chance(counts, history, word):
+    """Probability of ``word`` after ``history``, by the formula over plain counts of n-grams."""
+    words = {g: c for g, c in counts.items() if len(g) == 1}
+    discount = min(0.9, max(0.1, sum(c == 1 for c in words.values()) / len(words)))
+    found = (counts[word,] - discount if counts[word,] else len(words) * discount) / sum(words.values())
+    for size in range(1, len(history) + 1):
+        context = tuple(history[-size:])
+        if counts[context] >= 2:
+            kept = {g[-1]: c - 0.75 for g, c in counts.items() if g[:-1] == context and c >= 2}
+            found = (kept.get(word, 0) + (counts[context] - sum(kept.values())) * found) / counts[context]
     return found
 
 
+def plain_score(counts, text):
+    tokens = [*text.lower().split(), "\n"]
+    return sum(math.log10(plain_chance(counts, tokens[max(0, i - 2):i], t)) for i, t in enumerate(tokens))
+
+
+def end_scores(contexts):
+    """log10 probability of the end after each text."""
+    return [math.log10(plain_chance(plain_counts(TRAINING), c.lower().split()[-2:], "\n")) for c in contexts]
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """A pair seen twice among 1.5 million tokens still tells the next word."""
+    training = [*["so it goes on and on " * 5000] * 50, "violet lantern", "violet lantern", "lantern", "violet"]
+    texts = spark.createDataFrame([(t,) for t in training], "text string").select(F.col("text").cast("binary"))
+    model = ngram_scores.fit(texts)
+    assert model.total * ngram_scores.SHARE > 2
+    docs = {1: "violet lantern", 2: "lantern violet", 3: "so it goes violet lantern on", 4: "unheard violet"}
+    rows = ngram_scores.score(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), model).collect()
+    scores = {r.doc_id: r.score for r in rows}
+    counts = plain_counts(training)
+    assert scores == pytest.approx({i: plain_score(counts, text) for i, text in docs.items()})
+    assert scores[1] > scores[2] + 1
+
+
 def test_longer_contexts_help_on_held_out_texts(spark):
     table = spark.createDataFrame([(1, "the cat sat"), (2, "sat cat the")], "doc_id long, text string")
     for order in (1, 2, 3):
