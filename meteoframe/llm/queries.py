@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm import (exact_dedup, language_id, line_dedup, mixing, ngram_scores, packing, quality_rules, simhash,
-                            token_files)
+from meteoframe.llm import (exact_dedup, language_id, line_dedup, mixing, ngram_scores, packing, quality_rules, sharding,
+                            simhash, token_files)
 from meteoframe.llm.tables import documents, id_remainder, labels
 from meteoframe.session import run_dir
 
@@ -16,6 +16,8 @@ SOURCE_TEMPER = 0.7
 """Exponent that flattens the sources' shares in the training mixture."""
 TOKENIZER = "word_bpe_49k.json"
 """The tokenizer file, in the folder that ``TOKENIZER_DIR`` names."""
+SHARDS = 40
+"""Shards that the training jobs read."""
 GOOD = 0.7
 """Quality score from which a document counts as good."""
 
@@ -91,3 +93,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that it shares with earlier ones."""
     return line_dedup.drop_shared_lines(documents(spark, tables))
+
+
+def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Where a uniform shuffle into 40 shards puts every document. The shards'
+    numbers of rows differ by at most one."""
+    placed = sharding.shuffled_shards(documents(spark, tables), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
