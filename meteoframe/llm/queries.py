@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm import (exact_dedup, language_id, line_dedup, mixing, ngram_scores, packing, quality_rules, sharding,
-                            simhash, token_files)
+from meteoframe.llm import (exact_dedup, language_id, line_dedup, mixing, ngram_scores, packing, phrases, quality_rules,
+                            sharding, simhash, token_files)
 from meteoframe.llm.tables import documents, id_remainder, labels
 from meteoframe.session import run_dir
 
@@ -95,6 +95,11 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return line_dedup.drop_shared_lines(documents(spark, tables))
 
 
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, tables), wanted=2000)
+
+
 def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Where a uniform shuffle into 40 shards puts every document. The shards'
     numbers of rows differ by at most one."""
