@@ -39,6 +39,8 @@ UNKNOWN = "und"
 """The language of texts without one."""
 MARK_BITS = 27
 """The set of frequent phrases is kept as 2 ** MARK_BITS marks, which is 16 MB."""
+WORDS_AT_ONCE = 1 << 20
+"""Words of whole texts that a worker handles together, which bounds its memory."""
 BREAK = b"."
 """Stands for every sign that ends a piece of text, and for a text's end."""
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
@@ -49,16 +51,27 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(PLAIN).replace(BREAK, b" . ").split() + [BREAK]
 
 
-def keyed(texts: Iterator[tuple[str, bytes | None]]) -> np.ndarray:
-    """Hashes of all words, text after text; 0 is a break. They are those of
-    Spark's ``xxhash64(lang, word)``."""
-    found = [np.zeros(0, np.uint64)]
+def together(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The texts' words one after another, about :data:`WORDS_AT_ONCE` at a time."""
+    waiting, size = [], 0
+    for words in texts:
+        waiting.append(words)
+        size += len(words)
+        if size >= WORDS_AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def keyed(texts: Iterator[tuple[str, bytes | None]]) -> Iterator[np.ndarray]:
+    """Hashes of each text's words; 0 is a break. They are those of Spark's
+    ``xxhash64(lang, word)``."""
     for lang, text in texts:
         seed, words = xxh64_intdigest(lang.encode(), 42), words_of(text)
         keys = np.fromiter(map(xxh64_intdigest, words, repeat(seed)), np.uint64, len(words))
         keys[keys == keys[-1]] = 0
-        found.append(keys)
-    return np.concatenate(found)
+        yield keys
 
 
 def longer_key(key, word):
@@ -119,8 +132,7 @@ def phrase_bounds(rows: DataFrame, size: int, shorter: DataFrame, least: int) ->
     names = [f"w{n + 1}" for n in range(size)]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = keyed(in_texts(batch))
+        for words in together(keyed(text for batch in batches for text in in_texts(batch))):
             keys, whole = words, words != 0
             for n in range(1, size - 1):
                 keys, whole = longer_key(keys[:-1], words[n:]), whole[:-1] & (words[n:] != 0)
@@ -209,10 +221,13 @@ class Trie:
                 states[phrase + (words[code - 1],)] = base + code
                 self.phrases[base + code] = phrase + (words[code - 1],)
 
-    def count(self, texts: list[list[bytes]]) -> np.ndarray:
-        """How often each state is reached from any position of the texts' words."""
-        codes = np.concatenate([np.fromiter(map(self.codes.get, words, repeat(0)), np.int64, len(words)) for words in texts]
-                               + [np.zeros(LONGEST, np.int64)])
+    def coded(self, words: list[bytes]) -> np.ndarray:
+        """The words' codes; 0 is a word that no phrase has."""
+        return np.fromiter(map(self.codes.get, words, repeat(0)), np.int32, len(words))
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """How often each state is reached from any position of the coded words."""
+        codes = np.append(codes, np.zeros(LONGEST, np.int32))
         at = np.arange(len(codes) - LONGEST)
         states, counts = np.zeros_like(at), np.zeros(len(self.check), np.int64)
         for level in range(LONGEST):
@@ -235,9 +250,11 @@ def trie_counts(rows: DataFrame, tries: dict[str, Trie]) -> DataFrame:
             texts = defaultdict(list)
             for lang, text in in_texts(batch):
                 if lang in shared.value:
-                    texts[lang].append(words_of(text))
+                    texts[lang].append(text)
             for lang, found in texts.items():
-                counts[lang] = counts.get(lang, 0) + shared.value[lang].count(found)
+                trie = shared.value[lang]
+                for codes in together(trie.coded(words_of(text)) for text in found):
+                    counts[lang] = counts.get(lang, 0) + trie.count(codes)
         for lang, found in counts.items():
             reached = np.flatnonzero(found)
             phrases = [[word.decode() for word in shared.value[lang].phrases[state]] for state in reached.tolist()]

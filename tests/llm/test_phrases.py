@@ -32,7 +32,8 @@ def plain_collocations(rows, wanted, least):
     return sorted(rows)
 
 
-def test_collocations(spark):
+def test_collocations(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 700)
     draw = random.Random(2)
     words = "a b c D dd é ß\x01 x1 İx 漢字 (e) f' -".split(" ")
     weights = [2 ** -(n / 2) for n in range(len(words))]
@@ -54,7 +55,7 @@ def test_trie_counts_every_beginning():
     wanted = {tuple(draw.choices(words, k=draw.randrange(1, 4))) for _ in range(900)}
     trie = phrases.Trie(wanted)
     text = draw.choices([*words, b".", b"new"], k=20_000)
-    counts = trie.count([text[:9000], text[9000:]])
+    counts = trie.count(trie.coded(text))
     beginnings = {phrase[:n] for phrase in wanted for n in range(1, len(phrase) + 1)}
     plain = Counter(tuple(text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
     assert {trie.phrases[s]: int(c) for s, c in enumerate(counts) if c} == {p: plain[p] for p in beginnings if plain[p]}
