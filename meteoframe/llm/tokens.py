@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
-"""Words whose ids a worker keeps; beyond it the store starts anew."""
+KNOWN_BYTES = 96 << 20
+"""About the memory for words whose ids a worker keeps; beyond it the store starts anew."""
+WORD_BYTES = 170
+"""About what a kept word takes beside its characters and ids."""
 
 
 class TextEncoder:
@@ -28,6 +30,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {"": b""}
+        self.size = 0
         self.by_word = self._ids("One t\nwo  ") == self._ids("One") + self._ids("t") + self._ids("wo")
         self.by_core = self._ids("One.### tWo,") == b"".join(map(self._ids, ("one", ".###", "two", ",")))
 
@@ -37,30 +40,36 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         if words:
             found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(words, found))
+            self._keep(zip(words, (array("I", x.ids).tobytes() for x in found)))
+
+    def _keep(self, found: Iterable[tuple[str, bytes]]) -> None:
+        for word, ids in found:
+            self.known[word] = ids
+            self.size += len(word) + len(ids) + WORD_BYTES
 
     def _parts(self, word: str) -> tuple[str, str]:
-        """A word's plain form and the signs after it, if they are encoded apart."""
+        """A word's plain form and the signs after it, if they are encoded apart.
+        A word is not plain if its lower case ends in a combining mark, as that
+        of ``\u0130`` does: the tokenizer takes marks for signs."""
         core = word.rstrip(string.punctuation)
-        if not core.isalpha():
+        if not core.lower().isalpha():
             return word, ""
         return core.lower() if core.isascii() else core, word[len(core):]
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids(text)
+        if self.size > KNOWN_BYTES:
+            self.known, self.size = {"": b""}, 0
         words = text.replace("\n", " ").split(" ")
-        distinct = set(words)
-        new = [word for word in distinct if word not in self.known]
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known, new = {"": b""}, list(distinct)
-            if self.by_core:
-                parts = [self._parts(word) for word in new]
-                self._learn([part for part in {part for pair in parts for part in pair} if part not in self.known])
-                self.known.update((word, self.known[core] + self.known[signs]) for word, (core, signs) in zip(new, parts))
-            else:
-                self._learn(new)
+        new = [word for word in set(words) if word not in self.known]
+        if new and self.by_core:
+            parts = [self._parts(word) for word in new]
+            self._learn([part for part in {part for pair in parts for part in pair} if part not in self.known])
+            whole = [(word, core, signs) for word, (core, signs) in zip(new, parts) if word not in self.known]
+            self._keep((word, self.known[core] + self.known[signs]) for word, core, signs in whole)
+        elif new:
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -1,18 +1,19 @@
 """Packing and token files against whole-text encodings laid out in plain Python."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from meteoframe.llm import id_coder, packing, token_files
+from meteoframe.llm import id_coder, packing, token_files, tokens
 from meteoframe.session import run_dir
 
 SCHEMA = "doc_id long, text string, before string, place int"
 TEXTS = [None, "", "   ", "One fish, two fish!", "One fish, two fish!", "it's ###\nRÉSUMÉ\tcafé x",
-         "long " * 700, "a\u0000b ¿ 数学 ΟΔΟΣ", "<|endoftext|> plain"]
+         "long " * 700, "a\u0000b ¿ 数学 ΟΔΟΣ", "<|endoftext|> plain", "DENİZLİ, TÜRKİYE İ!"]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,15 @@ def docs(spark):
     return spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(TEXTS)], SCHEMA).repartition(3)
 
 
+def test_texts_encoded_by_words_get_the_ids_of_the_whole_text(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 20_000)
+    encoder, draw = tokens.TextEncoder(tokens.read_tokenizer(tokenizer_path)), random.Random(3)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    for _ in range(3000):
+        text = "".join(draw.choices("İIıabcDEZß.,!-'\" \n\té漢ǅŉΐ\u03071٣", k=draw.randrange(1, 30)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def ids_of(row):
     return np.frombuffer(bytes(row.ids), "<u4").tolist()
 
