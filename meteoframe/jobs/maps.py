@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteoframe.operators import cities as city_ops
+from meteoframe.sources.quarantine import set_aside
 from meteoframe.sources.tables import cities, observations
 
 
 def city_table_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The city table with a flag for rows that can be placed on the map."""
-    return city_ops.city_table_check(cities(spark, tables))
+    """The city table with a flag for rows that can be placed on the map. The others
+    also go to the quarantine table ``city_table_check``."""
+    checked = city_ops.city_table_check(cities(spark, tables))
+    set_aside(checked.where(~F.col("placeable")), "city_table_check")
+    return checked
 
 
 CITY_TABLE_CHECK_SQL = ("SELECT city, lat, lon, temp, humidity, coalesce(lat IS NOT NULL AND lon IS NOT NULL "

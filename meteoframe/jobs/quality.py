@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoframe.operators import approx, consistency, quality
+from meteoframe.operators import approx, cleaning, consistency, quality, spells
 from meteoframe.schema import OBSERVATION_COLUMNS
+from meteoframe.sources.quarantine import set_aside
 from meteoframe.sources.tables import observations
 
 _COLS = ", ".join(OBSERVATION_COLUMNS)
@@ -138,3 +139,39 @@ STATION_COVERAGE_SQL = (
     "count(DISTINCT date) / dayofyear(make_date(year(date), 12, 31)) AS coverage, "
     "CAST(count(*) AS BIGINT) AS n_rows FROM observations "
     "WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY location, year(date)")
+
+
+def clean_observations(spark: SparkSession, tables: str) -> DataFrame:
+    """The observations cleaned for the dashboard. Rows without a date or location
+    go to the quarantine table ``clean_observations``."""
+    rows = observations(spark, tables)
+    set_aside(rows.where(~cleaning.is_complete()), "clean_observations")
+    return cleaning.clean(rows)
+
+
+def _flag_sql(name: str) -> str:
+    return f"CASE lower(trim({name}, ' ')) WHEN 'yes' THEN 'Yes' WHEN 'no' THEN 'No' ELSE {name} END AS {name}"
+
+
+CLEAN_OBSERVATIONS_SQL = (
+    "WITH texts AS (SELECT trim(location, ' ') AS text, count(*) AS n FROM observations WHERE trim(location, ' ') <> '' GROUP BY 1), "
+    "common AS (SELECT lower(text) AS station, first(text ORDER BY n DESC, text) AS spelling FROM texts GROUP BY 1) "
+    "SELECT DISTINCT date, spelling AS location, "
+    + ", ".join(_flag_sql(c) if c.startswith("rainto") else c for c in OBSERVATION_COLUMNS[2:])
+    + " FROM observations JOIN common ON lower(trim(location, ' ')) = station WHERE date IS NOT NULL")
+
+
+def dry_spells(spark: SparkSession, tables: str) -> DataFrame:
+    """Every unbroken run of days without rain at each location."""
+    return spells.dry_spells(observations(spark, tables))
+
+
+DRY_SPELLS_SQL = (
+    "WITH days AS (SELECT location, date FROM observations WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY ALL "
+    "HAVING bool_or(coalesce(raintoday = 'No', false)) AND NOT bool_or(coalesce(raintoday = 'Yes', false))), "
+    "starts AS (SELECT location, date FROM days d WHERE NOT EXISTS "
+    " (SELECT 1 FROM days p WHERE p.location = d.location AND p.date = d.date - 1)), "
+    "ends AS (SELECT location, date FROM days d WHERE NOT EXISTS "
+    " (SELECT 1 FROM days n WHERE n.location = d.location AND n.date = d.date + 1)) "
+    "SELECT s.location, s.date AS start_date, min(e.date) AS end_date, CAST(min(e.date) - s.date + 1 AS BIGINT) AS n_days "
+    "FROM starts s JOIN ends e ON e.location = s.location AND e.date >= s.date GROUP BY s.location, s.date")

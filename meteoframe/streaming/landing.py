@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoframe.functions.calendar import utc_midnight
 from meteoframe.operators import metrics
 from meteoframe.schema import OBSERVATION_COLUMNS
 from meteoframe.sources import landing
@@ -36,11 +37,6 @@ FILE_ROW_SCHEMA = T.StructType([
 LATE_CUTOFF_DAYS = 31
 
 
-def utc_midnight(date: Column) -> Column:
-    """Midnight UTC starting ``date``, whatever the session time zone."""
-    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * F.lit(86400))
-
-
 def file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Delivered files as a stream with a fixed schema, oldest first."""
     return (spark.readStream.schema(FILE_ROW_SCHEMA)
