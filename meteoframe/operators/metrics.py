@@ -114,11 +114,15 @@ def rank_order(value: str = "avg_rainfall", key: str = "location") -> list[Colum
 
 
 def rainiest_locations(df: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` locations with the highest mean rainfall, ties by name.
+    """The ``k`` locations with the highest mean rainfall, ties by name."""
+    return top_locations(rainfall_by_location(df), k)
 
-    Plans as a partial/final aggregate followed by ``TakeOrderedAndProject``;
-    only ``k`` rows ever reach the ranking window."""
-    top = rainfall_by_location(df).orderBy(*rank_order()).limit(k)
+
+def top_locations(means: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` rainiest of a table of locations and their ``avg_rainfall``.
+
+    Plans as ``TakeOrderedAndProject``; only ``k`` rows ever reach the ranking window."""
+    top = means.orderBy(*rank_order()).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*rank_order())).cast("int").alias("rank"),
         "location", "avg_rainfall",

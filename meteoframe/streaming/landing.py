@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +44,7 @@ def file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
                  .parquet(folder))
 
 
-def _run(df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+def run_batches(df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     query = (df.writeStream.outputMode(output_mode)
                .option("checkpointLocation", checkpoint)
                .foreachBatch(handler)
@@ -67,7 +67,7 @@ def ingest(files: DataFrame, store: ObservationStore, quarantine: str, checkpoin
         rows = landing.parse_file_rows(pinned).select(*OBSERVATION_COLUMNS)
         store.append_batch(rows, pinned.select("file_id"), f"stream-{batch_id}")
         pinned.unpersist()
-    return _run(files, handle, checkpoint)
+    return run_batches(files, handle, checkpoint)
 
 
 def _updates_sink(out: str):
@@ -96,7 +96,7 @@ def parsed_rows(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def kpis(files: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running headline figures over dated rows."""
     rows = parsed_rows(files).where(F.col("date").isNotNull())
-    return _run(rows.agg(*metrics.kpi_aggs()), _updates_sink(out), checkpoint, "update")
+    return run_batches(rows.agg(*metrics.kpi_aggs()), _updates_sink(out), checkpoint, "update")
 
 
 def rainfall_by_location(files: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -104,14 +104,7 @@ def rainfall_by_location(files: DataFrame, out: str, checkpoint: str) -> Streami
     rows = parsed_rows(files).where(F.col("date").isNotNull() & F.col("location").isNotNull())
     agg = rows.groupBy("location").agg(F.avg("rainfall").alias("avg_rainfall"),
                                        F.count(F.lit(1)).alias("n_rows"))
-    return _run(agg, _updates_sink(out), checkpoint, "update")
-
-
-def top_locations(current: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` rainiest locations of a per-location table."""
-    top = current.orderBy(*metrics.rank_order()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*metrics.rank_order())).cast("int").alias("rank"),
-                      "location", "avg_rainfall")
+    return run_batches(agg, _updates_sink(out), checkpoint, "update")
 
 
 def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> StreamingQuery:
@@ -129,7 +122,7 @@ def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> St
             F.sum("rainfall").alias("total_rainfall"), F.count(F.lit(1)).alias("n_rows"))
         sums.write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
-    return _run(files, handle, checkpoint)
+    return run_batches(files, handle, checkpoint)
 
 
 def daily_totals(spark: SparkSession, out: str) -> DataFrame:
