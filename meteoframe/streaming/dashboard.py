@@ -54,25 +54,31 @@ def chart(rows: DataFrame, name: str, position: Column, label: Column, value: st
                        F.col(value).cast("double").alias("value"))
 
 
+def kpis(figures: DataFrame) -> DataFrame:
+    """The headline figures and ``n_rows`` from partial figures."""
+    rows = figures.where(F.col("kind") == BY_LOCATION)
+    return rows.agg(*metrics.merge_partials()).select(*metrics.kpis_from_partials())
+
+
+def mean_rainfall(figures: DataFrame, key: str) -> DataFrame:
+    """``avg_rainfall`` and ``n_rows`` per ``location`` or ``year`` from partial figures."""
+    rows = figures.where((F.col("kind") == BY_LOCATION) & F.col(key).isNotNull())
+    return rows.groupBy(key).agg(*metrics.merge_partials()).select(key, metrics.mean_of("s_rain", "c_rain").alias("avg_rainfall"), "n_rows")
+
+
 def charts(figures: DataFrame) -> DataFrame:
     """The dashboard's charts (``chart``, ``position``, ``label``, ``value``) from partial figures."""
-    by_location = figures.where(F.col("kind") == BY_LOCATION)
     names = ["avg_temp", "avg_humidity", "total_rainfall", "rainy_days"]
-    kpis = by_location.agg(*[F.sum(name).alias(name) for name in SUMS]).select(*metrics.kpis_from_partials())
     entries = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(name).alias("name"), F.col(name).cast("double").alias("figure"))
                         for n, name in enumerate(names, 1)])
 
-    def mean_rainfall(key: str) -> DataFrame:
-        sums = by_location.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("s_rain").alias("s"), F.sum("c_rain").alias("c"))
-        return sums.select(key, metrics.mean_of("s", "c").alias("avg_rainfall"))
-
     humidity = figures.where((F.col("kind") == BY_HUMIDITY) & F.col("humidity3pm").isNotNull()).select(
         F.lit("all").alias("slice"), "humidity3pm", F.col("n_rows").alias("_n"), F.col("n_yes_tomorrow").alias("_yes"))
     probability = rain_probability_from_histogram(humidity, "humidity3pm", ["slice"])
     return reduce(DataFrame.unionByName, [
-        chart(kpis.select(F.inline(entries)), "slice_kpis", F.col("n"), F.col("name"), "figure"),
-        chart(metrics.top_locations(mean_rainfall("location")), "rainiest_locations", F.col("rank"), F.col("location"), "avg_rainfall"),
-        chart(mean_rainfall("year"), "annual_rainfall", F.col("year"), F.col("year"), "avg_rainfall"),
+        chart(kpis(figures).select(F.inline(entries)), "slice_kpis", F.col("n"), F.col("name"), "figure"),
+        chart(metrics.top_locations(mean_rainfall(figures, "location")), "rainiest_locations", F.col("rank"), F.col("location"), "avg_rainfall"),
+        chart(mean_rainfall(figures, "year"), "annual_rainfall", F.col("year"), F.col("year"), "avg_rainfall"),
         chart(probability, "rain_probability", F.col("bin"), F.col("humidity_level"), "rain_probability_pct")])
 
 
@@ -97,6 +103,11 @@ class LiveDashboard:
     def _publish(self, epoch: int, version: int) -> None:
         charts(self._figures(epoch)).coalesce(1).write.mode("overwrite").parquet(self._folder("charts", f"version={version}"))
 
+    def figures(self) -> DataFrame:
+        """The partial figures of all rows so far."""
+        batches = self.spark.read.parquet(self._folder("charts")).agg(F.max("version")).first()[0]
+        return self._figures(max(batches - 1, 0) // EPOCH)
+
     def start(self, observations: DataFrame) -> "LiveDashboard":
         """Begin with the stored ``observations``, unless the dashboard exists."""
         if not path_exists(self.spark, self._folder("charts", "version=0", "_SUCCESS")):

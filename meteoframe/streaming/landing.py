@@ -3,14 +3,12 @@
 The stream source is a folder of delivered files, one row per file
 ``(file_id, path, arrived_at, lines)`` so that a file is always processed
 whole within one micro-batch (``readStream.text(dir, wholetext=True)`` gives
-the same shape from raw CSV files). Parsing a file row is stateless, so the
-parsed rows feed Spark's own stateful aggregation directly.
+the same shape from raw CSV files).
 
 Every sink is a ``foreachBatch`` that writes its micro-batch under
 ``batch_id=<n>`` with overwrite: a batch replayed after a failure rewrites
 the same folder, and the checkpoint's offset log makes the whole pipeline
-exactly-once across stops and restarts. Aggregates run in update mode; the
-current figures are the latest written row of each key."""
+exactly-once across stops and restarts."""
 
 from __future__ import annotations
 
@@ -22,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoframe.functions.calendar import utc_midnight
-from meteoframe.operators import metrics
 from meteoframe.schema import OBSERVATION_COLUMNS
 from meteoframe.sources import landing
 from meteoframe.sources.store import ObservationStore
@@ -44,8 +41,10 @@ def file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
                  .parquet(folder))
 
 
-def run_batches(df: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
-    query = (df.writeStream.outputMode(output_mode)
+def run_batches(df: DataFrame, handler, checkpoint: str) -> StreamingQuery:
+    """Hand all pending micro-batches of ``df`` to ``handler``, going on where the
+    ``checkpoint`` says that the last call ended."""
+    query = (df.writeStream
                .option("checkpointLocation", checkpoint)
                .foreachBatch(handler)
                .trigger(availableNow=True)
@@ -70,43 +69,10 @@ def ingest(files: DataFrame, store: ObservationStore, quarantine: str, checkpoin
     return run_batches(files, handle, checkpoint)
 
 
-def _updates_sink(out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(out, batch_id))
-    return handle
-
-
-def latest(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current value of every key: its row from the latest batch that updated it."""
-    full = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
-    if not keys:
-        rows = spark.read.schema(full).parquet(out)
-        top = rows.agg(F.max_by(F.struct(*schema.fieldNames()), F.col("_batch")).alias("r"))
-        return top.where(F.col("r").isNotNull()).select("r.*")
-    rows = spark.read.schema(full).parquet(out)
-    top = rows.groupBy(*keys).agg(F.max_by(F.struct(*[f for f in schema.fieldNames() if f not in keys]),
-                                           F.col("_batch")).alias("r"))
-    return top.select(*keys, "r.*")
-
-
 def parsed_rows(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return landing.parse_file_rows(files, keep)
 
 
-def kpis(files: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Running headline figures over dated rows."""
-    rows = parsed_rows(files).where(F.col("date").isNotNull())
-    return run_batches(rows.agg(*metrics.kpi_aggs()), _updates_sink(out), checkpoint, "update")
-
-
-def rainfall_by_location(files: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Running mean rainfall and row count per location over dated rows."""
-    rows = parsed_rows(files).where(F.col("date").isNotNull() & F.col("location").isNotNull())
-    agg = rows.groupBy("location").agg(F.avg("rainfall").alias("avg_rainfall"),
-                                       F.count(F.lit(1)).alias("n_rows"))
-    return run_batches(agg, _updates_sink(out), checkpoint, "update")
-
-
 def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> StreamingQuery:
     """Daily rainfall per location, accepting rows whose file arrived before
     midnight UTC of day ``date + 31``; later rows go to ``late``.
