@@ -1,6 +1,7 @@
 """Source mixing and weighted fingerprints against the distributions they follow."""
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -41,18 +42,22 @@ def test_sources_without_weight_or_documents(spark):
     assert mixing.mix_sources(docs.limit(0), mixing.tempered_weights(docs.limit(0), 0.5)).count() == 0
 
 
-def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
-    texts = {1: "a a a a b b c", 2: "a a b b b b d", 3: "x y", 4: None, 5: " \n", 6: "c b a b a a a"}
-    docs = spark.createDataFrame([(i, "k", t) for i, t in texts.items()], "doc_id long, term string, text string")
-    lanes = 640
-    prints = {r.doc_id: r.fingerprint for r in docs.select("doc_id", weighted_sampling.fingerprint(F.col("text"), lanes).alias("fingerprint")).collect()}
+def test_fingerprints_agree_as_often_as_texts_are_alike(spark):
+    """Each text in twelve forms with other words, so that 768 lanes are compared."""
+    texts = {1: "a a a a b b c", 2: "a a b b b b d", 3: "x y", 4: None, 5: " \n", 6: "c b a b a a a", 7: "a " * 400 + "b " * 100, 8: "b a " * 200}
+    rows = [(i, trial, text and re.sub(r"(\w)", rf"\g<1>{trial}", text), "k") for i, text in texts.items() for trial in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, trial int, text string, word string").repartition(3)
+    found = weighted_sampling.fingerprints(docs, "text", "doc_id", "trial").orderBy("doc_id", "trial").collect()
+    assert len(found) == len(rows)
+    prints = {i: "".join(r.fingerprint for r in found if r.doc_id == i) for i in texts}
     assert prints[1] == prints[6] and prints[4] == prints[5]
     digits = weighted_sampling.LANE_HEX
     for one in texts:
+        assert len(prints[one]) == 768 * digits
         for other in texts:
             a, b = (Counter((texts[i] or "").split() or [""]) for i in (one, other))
             expected = (a & b).total() / (a | b).total()
-            same = sum(prints[one][i:i + digits] == prints[other][i:i + digits] for i in range(0, lanes * digits, digits)) / lanes
+            same = sum(prints[one][i:i + digits] == prints[other][i:i + digits] for i in range(0, 768 * digits, digits)) / 768
             assert abs(same - expected) < 0.08
 
 
@@ -60,12 +65,10 @@ def test_likeness(spark):
     row = spark.createDataFrame([("00010002", "00010003")], "a string, b string")
     assert row.select(weighted_sampling.likeness(F.col("a"), F.col("b"), lanes=2)).first()[0] == 0.5
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert none.select(weighted_sampling.fingerprint(F.col("text"))).collect() == []
+    assert weighted_sampling.fingerprints(none, "text", "doc_id").collect() == []
 
 
-def test_long_texts_are_sampled_whole():
-    words = [b"w%d" % (i % 7000) for i in range(10_000)]
-    least = weighted_sampling.samples(b" ".join(words))
-    assert (least == weighted_sampling.samples(b"\n".join(reversed(words)))).all()
-    parts = [weighted_sampling.samples(b" ".join(w for w in words if int(w[1:]) % 4 == part)) for part in range(4)]
-    assert (least == [min(lane) for lane in zip(*parts)]).all()
+def test_fingerprints_stay_with_their_partition_and_in_the_jvm(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string").repartition("doc_id")
+    plan = weighted_sampling.fingerprints(docs, "text", "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
