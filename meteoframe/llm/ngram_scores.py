@@ -1,15 +1,14 @@
-"""Language-model scores of texts from interpolated n-gram counts.
-
-A word's probability after some words is its discounted share there, plus what
-the discounts freed times its probability after one word less. Written as
-logarithms, that is a sum with one term for each n-gram that ends at the word or
-just before it. So a text's score is the sum of one value per n-gram in it, and
-texts are scored by a join of their n-grams with the table of values.
-
-The table grows with the corpus: every word is in it, and every longer n-gram
-seen at least :data:`LEAST` times. The values of the most frequent n-grams are
-also sent to every worker. That changes no score; it spares the join the n-grams
-that are in very many texts.
+"""Language-model scores from a weighted backoff automaton.
+
+N-grams seen in training are states. A state has an arc for every word that was
+seen after it; any other word follows the state's failure arc to the n-gram
+without its first word, at a price, and tries again there. One pass from left to
+right carries the state and adds up the logarithms.
+
+The model grows with the corpus: every word is in it, and every longer n-gram
+seen at least :data:`LEAST` times. So it stays a table, and no worker holds it
+whole. Texts are scored in blocks: each block asks the table once for every
+n-gram in its texts, and builds the part of the automaton that they can reach.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -29,9 +29,10 @@ from meteoframe.llm.tables import kept_table
 ORDER = 3
 LEAST = 2
 """Least number of times that an n-gram of two or more words is seen."""
-SHARE = 2e-6
-"""Share of the training tokens from which an n-gram's value is sent to every
-worker: at most 1 / SHARE n-grams of each size."""
+BLOCK_TOKENS = 1_000_000
+"""Tokens from which a block of texts is full. A longer text is a block of its own."""
+SPAN = 256
+"""Tokens that the automaton reads in a row. All spans of a block advance together."""
 DISCOUNT = 0.75
 """What each n-gram's count gives up to the words not seen in its context."""
 END = np.uint64(xxh64_intdigest(b"\n")).astype(np.int64)
@@ -104,11 +105,12 @@ def count_table(texts: DataFrame, order: int) -> DataFrame:
 
 @dataclass
 class Model:
-    """``values`` has what each n-gram (``key``) adds to a text's ``known`` words and to
-    its ``base`` and ``score``, above those of a text of unseen words; ``count`` is
-    how often it was seen. ``total`` and ``distinct`` count the training words, and
-    ``unseen`` is the probability that all words share that training lacks."""
-    values: DataFrame
+    """``grams`` has each n-gram's ``size``, ``key``, ``prefix``, ``suffix`` and ``count``,
+    the ``chance`` of its last word after the others, and the share ``free`` that it
+    leaves, as a context, to the context one word shorter. ``total`` and ``distinct``
+    count the training words, and ``unseen`` is the probability that all words share
+    that training lacks."""
+    grams: DataFrame
     total: int
     distinct: int
     unseen: float
@@ -116,7 +118,7 @@ class Model:
 
 
 def fit(texts: DataFrame, order: int = ORDER) -> Model:
-    """A model of all whole ``texts`` (one binary column).
+    """A model of all whole ``texts`` (one binary column). Without texts every word is unseen.
 
     A word's count gives up the share of words seen once: together that is the
     chance of a new word (Good and Turing). In each context a count gives up
@@ -127,67 +129,160 @@ def fit(texts: DataFrame, order: int = ORDER) -> Model:
     total, distinct, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("key"), F.count_if(F.col("count") == 1)).first()
     discount = min(0.9, max(0.1, once / max(1, distinct)))
     unseen = max(1, distinct) * discount / max(1, total)
-    chance = (F.col("count") - discount) / max(1, total)
-    level = words.select("key", "count", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("base"),
-                         chance.alias("chance"), F.log10(chance / unseen).alias("gain"))
+    level = words.withColumn("chance", (F.col("count") - discount) / max(1, total))
     levels = []
     for size in range(2, order + 1):
-        longer = grams.where(F.col("size") == size).select("prefix", "suffix", "count", "key")
+        longer = grams.where(F.col("size") == size)
         taken = longer.groupBy(F.col("prefix").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("taken"))
         free = (F.col("count") - F.coalesce("taken", F.lit(0))) / F.col("count")
-        level = kept_table(level.join(taken, "key", "left").withColumn("free", free).drop("taken"), f"{size - 1}_gram_values")
+        level = kept_table(level.join(taken, "key", "left").withColumn("free", free).drop("taken"), f"{size - 1}_gram_chances")
         levels.append(level)
         contexts = level.select(F.col("key").alias("prefix"), F.col("count").alias("context_count"), "free")
         shorter = level.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter"))
-        passed_on = F.col("free") * F.col("shorter")
-        chance = (F.col("count") - DISCOUNT) / F.col("context_count") + passed_on
-        level = longer.join(contexts, "prefix").join(shorter, "suffix").select(
-            "key", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), chance.alias("chance"), F.log10(chance / passed_on).alias("gain"))
-    levels.append(kept_table(level.withColumn("free", F.lit(1.0)), f"{order}_gram_values"))
-    values = reduce(DataFrame.unionByName, levels).select("key", "count", "known", "base", (F.col("gain") + F.log10("free")).alias("score"))
-    return Model(values, total, distinct, unseen, order)
+        chance = (F.col("count") - DISCOUNT) / F.col("context_count") + F.col("free") * F.col("shorter")
+        level = (longer.join(contexts, "prefix").join(shorter, "suffix")
+                       .withColumn("chance", chance).drop("context_count", "free", "shorter"))
+    levels.append(kept_table(level.withColumn("free", F.lit(1.0)), f"{order}_gram_chances"))
+    return Model(reduce(DataFrame.unionByName, levels), total, distinct, unseen, order)
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
-    training), ``base_score`` (log10 probability with each word's count plus one)
-    and ``score`` (the model's), of the whole text; null is empty.
+@dataclass
+class Automaton:
+    """State 0 has no context. An arc's key is its state times ``n_words``, plus the
+    word's number. All weights are log10 probabilities."""
+    n_words: int
+    arcs: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    failure: np.ndarray
+    failure_weights: np.ndarray
+    unseen: float
+    order: int
 
-    All words that training lacks share one probability in both scores. Rows that
-    repeat an id are added up. An empty text has its end alone."""
-    often = F.col("count") >= max(LEAST, SHARE * model.total)
-    frequent = model.values.where(often).drop("count").orderBy("key").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-    order, unseen = model.order, np.log10([1 / (model.total + model.distinct + 1), model.unseen])
-
-    def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_keys, *values = shared.value
+    def token_scores(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each token's log10 probability, from the numbers of the texts' ``words``.
+
+        Texts are read in spans. A state depends on the last ``order - 1`` words
+        alone, so a span in the middle of a text first reads that many words before
+        it, and then is in the state that the whole text before it leads to."""
+        spans = -(-sizes // SPAN)
+        text = np.repeat(np.arange(len(sizes)), spans)
+        opens = (np.cumsum(sizes) - sizes)[text]
+        begin = opens + SPAN * (np.arange(len(text)) - (np.cumsum(spans) - spans)[text])
+        end = np.minimum(begin + SPAN, opens + sizes[text])
+        at = np.maximum(begin - self.order + 1, opens)
+        state, scores = np.zeros(len(at), np.int64), np.zeros(len(words))
+        while len(at):
+            found = self.step(state, words[at])
+            own = at >= begin
+            scores[at[own]] = found[own]
+            at = at + 1
+            more = at < end
+            at, begin, end, state = at[more], begin[more], end[more], state[more]
+        return scores
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Reads one word in each ``state``, which is changed, and returns its log10 probability."""
+        scores, left = np.zeros(len(state)), np.arange(len(state))
+        while len(left):
+            arc = found_at(self.arcs, state[left] * self.n_words + word[left])
+            taken, arc = left[arc >= 0], arc[arc >= 0]
+            left = np.setdiff1d(left, taken, assume_unique=True)
+            scores[taken] += self.weights[arc]
+            state[taken] = self.targets[arc]
+            scores[left[state[left] == 0]] += self.unseen
+            left = left[state[left] > 0]
+            scores[left] += self.failure_weights[state[left]]
+            state[left] = self.failure[state[left]]
+        return scores
+
+
+def build(words: np.ndarray, grams: pa.Table, unseen: float, order: int) -> Automaton:
+    """The automaton of ``grams`` (columns of :class:`Model`), which hold every n-gram's
+    prefix and suffix too. A word's number is its place in the sorted ``words``."""
+    size, key, prefix, suffix, chance, free = (grams[name].to_numpy() for name in ("size", "key", "prefix", "suffix", "chance", "free"))
+    by_size = np.lexsort((key, size))
+    size, key, prefix, suffix = size[by_size], key[by_size], prefix[by_size], suffix[by_size]
+    chance, free = np.log10(chance[by_size]), np.log10(np.maximum(free[by_size], 1e-12))
+    bounds = np.searchsorted(size, np.arange(1, order + 2))
+    last, context, shorter = (np.zeros(len(key), np.int64) for _ in range(3))
+    last[:bounds[1]] = found_at(words, key[:bounds[1]])
+    for n in range(1, order):
+        here, before = slice(bounds[n], bounds[n + 1]), slice(bounds[n - 1], bounds[n])
+        ends_with = bounds[n - 1] + found_at(key[before], suffix[here])
+        last[here] = last[ends_with]
+        context[here] = 1 + bounds[n - 1] + found_at(key[before], prefix[here])
+        shorter[here] = 1 + ends_with
+    states = bounds[order - 1]
+    arcs = context * len(words) + last
+    by_arc = np.argsort(arcs)
+    targets = np.where(np.arange(len(key)) < states, 1 + np.arange(len(key)), shorter)
+    return Automaton(len(words), arcs[by_arc], chance[by_arc], targets[by_arc], np.append(0, shorter[:states]),
+                     np.append(0.0, free[:states]), unseen, order)
+
+
+def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents in blocks of about :data:`BLOCK_TOKENS` tokens: a ``block``'s
+    ``doc_ids``, the ``sizes`` of its texts, its distinct ``words`` (sorted hashes) and
+    its ``tokens`` (each word's number)."""
+    def packed(ids: list[pa.Array], tokens: list[np.ndarray], sizes: list[np.ndarray], number: int) -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        return pa.RecordBatch.from_pylist([{
+            "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": pa.concat_arrays(ids).to_pylist(),
+            "sizes": np.concatenate(sizes).tolist(), "words": words.tobytes(), "tokens": places.astype(np.int32).tobytes()}],
+            schema=pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+                              ("words", pa.binary()), ("tokens", pa.binary())]))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, tokens, sizes, held, number = [], [], [], 0, 0
         for batch in batches:
-            tokens, sizes = token_hashes(text.as_py() for text in batch.column(1))
-            of = np.repeat(np.arange(len(sizes)), sizes)
-            sums = [np.zeros(len(sizes)), *(sizes * chance for chance in unseen)]
-            for ends, _, _, keys in ngrams(tokens, order):
-                at = found_at(frequent_keys, keys)
-                here, rare = at >= 0, at < 0
-                for i, value in enumerate(values):
-                    sums[i] += np.bincount(of[ends[here]], value[at[here]], minlength=len(sizes))
-                none = pa.nulls(int(rare.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(of[ends[rare]])), pa.array(keys[rare]), none, none,
-                     none.cast(pa.float64()), none.cast(pa.float64())], names=COLUMNS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.arange(len(sizes))), pa.array(sizes), pa.array(sums[0].astype(np.int64)),
-                 pa.array(sums[1]), pa.array(sums[2])], names=COLUMNS)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found, lengths = token_hashes(text.as_py() for text in part.column(1))
+                ids.append(part.column(0))
+                tokens.append(found)
+                sizes.append(lengths)
+                held += len(found)
+                if held >= BLOCK_TOKENS:
+                    yield packed(ids, tokens, sizes, number)
+                    ids, tokens, sizes, held, number = [], [], [], 0, number + 1
+        if held:
+            yield packed(ids, tokens, sizes, number)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    parts = rows.mapInArrow(partly, "doc_id bigint, key bigint, tokens bigint, in_known bigint, in_base double, in_score double")
-    found = parts.join(model.values.where(~often).drop("count"), "key", "left").where("tokens is not null or score is not null")
+    return kept_table(rows.mapInArrow(blocks, "block bigint, doc_ids array<bigint>, sizes array<bigint>, words binary, tokens binary"),
+                      "text_blocks")
 
-    def added(name: str):
-        return F.sum(F.when(F.col("tokens").isNull(), F.col(name)).otherwise(F.col(f"in_{name}")))
 
-    return found.groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), added("known").alias("n_known"),
-                                       added("base").alias("base_score"), added("score").alias("score"))
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
+    training), ``base_score`` (log10 probability with each word's count plus one)
+    and ``score`` (the model's), of the whole text; null is empty.
 
+    All words that training lacks share one probability in both scores. Rows that
+    repeat an id are scored one by one. An empty text has its end alone."""
+    order, unseen, space = model.order, float(np.log10(model.unseen)), model.total + model.distinct + 1
+    blocks = text_blocks(docs, id_col, text_col)
 
-COLUMNS = ["doc_id", "key", "tokens", "in_known", "in_base", "in_score"]
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, tokens in zip(*(column.to_pylist() for column in batch.columns)):
+                for _, _, _, keys in ngrams(np.frombuffer(words, np.int64)[np.frombuffer(tokens, np.int32)], order):
+                    distinct = np.unique(keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.full(len(distinct), block))], names=["key", "block"])
+
+    def scored(block: pa.Table, grams: pa.Table) -> pa.Table:
+        [row] = block.to_pylist()
+        words, tokens, sizes = np.frombuffer(row["words"], np.int64), np.frombuffer(row["tokens"], np.int32), np.asarray(row["sizes"])
+        single = grams.filter(pa.array(grams["size"].to_numpy() == 1))
+        counts = np.zeros(len(words), np.int64)
+        counts[found_at(words, single["key"].to_numpy())] = single["count"].to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        by_token = (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64)[tokens], np.log10((counts + 1) / space)[tokens],
+                    build(words, grams, unseen, order).token_scores(tokens, sizes))
+        return pa.table([pa.array(row["doc_ids"], pa.int64()), *(pa.array(np.add.reduceat(values, starts)) for values in by_token)],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    grams = blocks.select("block", "words", "tokens").mapInArrow(asked, "key bigint, block bigint").join(model.grams, "key")
+    return (blocks.groupBy("block").cogroup(grams.groupBy("block"))
+                  .applyInArrow(scored, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))

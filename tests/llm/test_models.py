@@ -4,6 +4,8 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,7 +137,6 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     training = [*["so it goes on and on " * 5000] * 50, "violet lantern", "violet lantern", "lantern", "violet"]
     texts = spark.createDataFrame([(t,) for t in training], "text string").select(F.col("text").cast("binary"))
     model = ngram_scores.fit(texts)
-    assert model.total * ngram_scores.SHARE > 2
     docs = {1: "violet lantern", 2: "lantern violet", 3: "so it goes violet lantern on", 4: "unheard violet"}
     rows = ngram_scores.score(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), model).collect()
     scores = {r.doc_id: r.score for r in rows}
@@ -144,6 +145,33 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert scores[1] > scores[2] + 1
 
 
+def test_blocks_and_spans_change_no_score(spark, monkeypatch):
+    """Each text has the score of the formula, wherever blocks and spans are cut."""
+    texts = [" ".join(TRAINING[i % 3] for i in range(n)) + " unheard the cat" for n in range(9)] + [None, "", "the", "the"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    counts = plain_counts(TRAINING)
+    expected = {i: pytest.approx(plain_score(counts, text or "")) for i, text in enumerate(texts)}
+    for span, block in ((1, 1), (3, 10), (256, 1_000_000)):
+        monkeypatch.setattr(ngram_scores, "SPAN", span)
+        monkeypatch.setattr(ngram_scores, "BLOCK_TOKENS", block)
+        assert {r.doc_id: r.score for r in ngram_scores.score(table, model_of(spark)).collect()} == expected
+
+
+def test_training_without_texts(spark):
+    model = ngram_scores.fit(spark.createDataFrame([], "text binary"))
+    row = ngram_scores.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
+    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and math.isfinite(row.score)
+
+
+def test_automaton_falls_back_to_shorter_contexts():
+    """Word 0 was seen after word 1, and word 1 only by itself."""
+    grams = pa.table({"size": [1, 1, 2], "key": [10, 20, 99], "prefix": [0, 0, 20], "suffix": [10, 20, 10],
+                      "chance": [0.1, 0.2, 0.5], "free": [1.0, 0.4, 1.0]})
+    machine = ngram_scores.build(np.array([10, 20, 30]), grams, -3.0, 2)
+    found = machine.token_scores(np.array([1, 0, 1, 1, 2]), np.array([5]))
+    assert found == pytest.approx([math.log10(0.2), math.log10(0.5), math.log10(0.2), math.log10(0.4 * 0.2), math.log10(0.4) - 3])
+
+
 def test_longer_contexts_help_on_held_out_texts(spark):
     table = spark.createDataFrame([(1, "the cat sat"), (2, "sat cat the")], "doc_id long, text string")
     for order in (1, 2, 3):
