@@ -5,6 +5,9 @@ Hilbert curve through that space passes near points close together, so
 documents laid end to end in the order of the curve share their sequences with
 similar ones. The row of ids is then cut every ``length`` ids, which leaves
 padding in the last sequence alone.
+
+Copies of a document have the same place on the curve. If they are to be spread,
+the curve is passed through several times, with one copy of a document in each pass.
 """
 
 from __future__ import annotations
@@ -87,33 +90,43 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, te
     return kept_table(found.withColumn("row", F.monotonically_increasing_id()), "packing_tokens")
 
 
+def with_passes(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with the ``pass`` that each row is packed in. There are as many passes
+    as the most frequent id has rows. Rows are dealt to them in turn, in the order of
+    their ids, so that no two with one id meet and all passes are equally long."""
+    passes = sizes.groupBy("doc_id").count().agg(F.coalesce(F.max("count"), F.lit(1))).first()[0]
+    numbered = running_total(sizes.withColumn("one", F.lit(1)), "one", "doc_id", "row")
+    return numbered.withColumn("pass", F.col("before") % passes).drop("one", "before")
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", spread_copies: bool = False) -> DataFrame:
     """The pieces that documents are cut into: ``doc_id``, ``start`` (the
     document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``,
-    ``offset`` in that sequence, and ``ids`` (little-endian unsigned 32-bit
-    integers).
+    ``offset`` in that sequence, ``ids`` (little-endian unsigned 32-bit integers) and ``pass``.
 
     Every text is encoded whole and followed by ``end_id``; a null text is
     empty. Each id lies in exactly one piece, and all sequences but the last are
     full. Rows that share an id or a text are packed one by one; no rows give no
-    pieces. Only ids, places and lengths are sorted; the token ids themselves
+    pieces. With ``spread_copies``, rows that share an id are packed in different
+    passes along the curve, and ``pass`` tells them apart; otherwise it is 0. Only ids, places and lengths are sorted; the token ids themselves
     move once, to meet their documents' positions.
     """
     tokens = tokenised(docs, tokenizer_path, end_id, id_col, text_col)
     sizes = tokens.select("row", "place", "doc_id", (F.length("ids") / 4).cast("long").alias("doc_tokens"))
-    positions = running_total(sizes, "doc_tokens", "place", "doc_id", "row").drop("doc_id", "place")
+    sizes = with_passes(sizes) if spread_copies else sizes.withColumn("pass", F.lit(0).cast("long"))
+    positions = running_total(sizes, "doc_tokens", "pass", "place", "doc_id", "row").drop("doc_id", "place")
     first = F.floor(F.col("before") / length)
     last = F.floor((F.col("before") + F.col("doc_tokens") - 1) / length)
     pieces = (tokens.select("row", "doc_id", "ids").join(positions, "row")
-                    .select("doc_id", "ids", "before", "doc_tokens", F.explode(F.sequence(first, last)).alias("sequence_id")))
+                    .select("doc_id", "ids", "before", "doc_tokens", "pass", F.explode(F.sequence(first, last)).alias("sequence_id")))
     opens = F.col("sequence_id") * length
     start = F.greatest(opens - F.col("before"), F.lit(0))
     end = F.least(opens + length - F.col("before"), F.col("doc_tokens"))
     return pieces.select(
         "doc_id", start.alias("start"), (end - start).alias("length"), "doc_tokens", "sequence_id",
         (F.col("before") + start - opens).alias("offset"),
-        F.substring("ids", (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")).alias("ids"))
+        F.substring("ids", (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")).alias("ids"), "pass")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -69,6 +69,21 @@ def test_sequences_hold_their_pieces_in_order(docs, tokenizer_path):
         assert ids_of(whole[piece.sequence_id])[piece.offset:piece.offset + piece.length] == ids_of(piece)
 
 
+def test_copies_of_a_document_are_packed_apart(spark, tokenizer_path):
+    texts = [(i, f"number {i} " * 12) for i in range(60) for _ in range(1 + i % 4)] + [(None, "no id")] * 2
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    rows = packing.pack_documents(docs, tokenizer_path, length=128, spread_copies=True).collect()
+    whole = packing.pack_documents(docs, tokenizer_path, length=128).collect()
+    assert sum(r.length for r in rows) == sum(r.length for r in whole)
+    sequences = {}
+    for r in rows:
+        sequences.setdefault((r.doc_id, r["pass"]), set()).add(r.sequence_id)
+    assert len(sequences) == len(texts)
+    for i in range(60):
+        used = [n for (doc_id, _), numbers in sequences.items() if doc_id == i for n in numbers]
+        assert len(used) == len(set(used))
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(cells, 3)
