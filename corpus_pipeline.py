@@ -2,7 +2,8 @@
 
 Each stage is ``(spark, docs, tables) -> DataFrame`` and works on what the one
 before it kept; ``tables`` is the folder of the source tables. Every stage but
-the last returns the columns of the documents.
+the last returns the columns of the documents, whatever they are. An empty table
+gives empty tables, and null texts count as empty ones.
 """
 
 from __future__ import annotations
@@ -15,28 +16,32 @@ from meteoframe.llm.tables import documents, kept_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose quality score is high enough."""
+    """Documents whose quality score is high enough. Equal texts have equal scores,
+    so either all copies of a text stay or none."""
     return docs.where(queries.quality_model(docs, tables).score(F.col("text")) >= queries.GOOD)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, the one with the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, the one with the smallest id.
+    Texts without words are near copies of each other."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents repeated so that large sources weigh less than their size."""
+    """Documents repeated so that large sources weigh less than their size. A null
+    source is a source like any other. Some documents are drawn no time at all."""
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.SOURCE_TEMPER))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of the documents and their places in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_path())
+    """Pieces of the documents and their places in training sequences. Copies that the
+    mixture made of a document lie far apart, each in a ``pass`` of its own."""
+    return packing.pack_documents(docs, queries.tokenizer_path(), spread_copies=True)
 
 
 STAGES = [
