@@ -6,21 +6,22 @@ without its first word, at a price, and tries again there. One pass from left to
 right carries the state and adds up the logarithms.
 
 The model grows with the corpus: every word is in it, and every longer n-gram
-seen at least :data:`LEAST` times. So it stays a table, and no worker holds it
-whole. Texts are scored in blocks: each block asks the table once for every
-n-gram in its texts, and builds the part of the automaton that they can reach.
+seen at least :data:`LEAST` times. So no worker holds it whole. Texts are handled
+in blocks, and each block learns from the others only what its own texts need:
+it sends the hashes of its distinct n-grams with their counts, and gets back the
+counts in all training texts. From these it builds the part of the automaton that
+its texts can reach. Hashes travel sorted and packed, at four to five bytes each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,25 +30,29 @@ from meteoframe.llm.tables import kept_table
 ORDER = 3
 LEAST = 2
 """Least number of times that an n-gram of two or more words is seen."""
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 2_000_000
 """Tokens from which a block of texts is full. A longer text is a block of its own."""
+PART_TOKENS = 1_000_000
+"""Tokens of the corpus for each part into which hashes are dealt to be added up."""
 SPAN = 256
 """Tokens that the automaton reads in a row. All spans of a block advance together."""
 DISCOUNT = 0.75
 """What each n-gram's count gives up to the words not seen in its context."""
-END = np.uint64(xxh64_intdigest(b"\n")).astype(np.int64)
+SPARE_BITS = np.uint64(8)
+"""Bits of a hash that stay behind: 56 tell the n-grams of 10 billion tokens apart."""
+END = np.uint64(xxh64_intdigest(b"\n"))
 """Stands for the end of a text: no word is a line break."""
 
 
 def token_hashes(texts: Iterator[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, text after text, and each text's number of tokens:
     the words between ASCII white space, A-Z as a-z, and an end."""
-    hashes, sizes = [], []
+    hashes, sizes = [np.zeros(0, np.uint64)], []
     for text in texts:
         words = (text or b"").lower().split()
-        hashes += [np.fromiter(map(xxh64_intdigest, words), "<u8", len(words)).view(np.int64), [END]]
+        hashes += [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)), [END]]
         sizes.append(len(words) + 1)
-    return np.concatenate(hashes).astype(np.int64) if hashes else np.zeros(0, np.int64), np.asarray(sizes, np.int64)
+    return np.concatenate(hashes).astype(np.uint64), np.asarray(sizes, np.int64)
 
 
 def found_at(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -60,90 +65,88 @@ def found_at(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def joined_key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """Key of the n-gram that is ``prefix`` but for its last word and ``suffix`` but for its first."""
-    mixed = prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed = prefix * np.uint64(0x9E3779B97F4A7C15) + suffix
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
+    return mixed ^ mixed >> np.uint64(32)
 
 
-def ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size up to ``order``: the places where n-grams end, and the keys of
-    their prefixes, their suffixes and themselves. None reaches over a text's end.
-    A word's key is its hash, its prefix 0 and its suffix itself."""
-    ends = np.arange(len(tokens))
-    keys = tokens
-    yield ends, np.zeros_like(tokens), tokens, tokens
+@dataclass
+class Level:
+    """The distinct n-grams of one size in a block: sorted ``keys``, the places of their
+    ``prefix`` and ``suffix`` in the level below, and their ``own`` count in the
+    block's training texts. A word has neither prefix nor suffix."""
+    keys: np.ndarray
+    prefix: np.ndarray
+    suffix: np.ndarray
+    own: np.ndarray
+
+
+def levels(words: np.ndarray, tokens: np.ndarray, learned: np.ndarray, order: int) -> list[Level]:
+    """All n-grams up to ``order`` of a block, none over a text's end. ``tokens`` are
+    places in the sorted ``words``; ``learned`` marks the tokens of training texts."""
+    none = np.zeros(0, np.int64)
+    found = [Level(words, none, none, np.bincount(tokens[learned], minlength=len(words)))]
+    ends, at = np.arange(len(tokens)), tokens
     for _ in range(1, order):
-        follows = np.flatnonzero((np.diff(ends) == 1) & (tokens[ends[:-1]] != END))
-        prefix, suffix = keys[follows], keys[follows + 1]
-        ends, keys = ends[follows + 1], joined_key(prefix, suffix)
-        yield ends, prefix, suffix, keys
+        below = found[-1].keys
+        follows = np.flatnonzero((np.diff(ends) == 1) & (words[tokens[ends[:-1]]] != END))
+        prefix, suffix, ends = at[follows], at[follows + 1], ends[follows + 1]
+        keys, first, at = np.unique(joined_key(below[prefix], below[suffix]), return_index=True, return_inverse=True)
+        found.append(Level(keys, prefix[first], suffix[first], np.bincount(at[learned[ends]], minlength=len(keys))))
+    return found
 
 
-def count_table(texts: DataFrame, order: int) -> DataFrame:
-    """How often each word and each longer n-gram seen :data:`LEAST` times occurs
-    in ``texts``: ``size``, ``prefix``, ``suffix``, ``count`` and ``key``."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, _ = token_hashes(text.as_py() for text in batch.column(0))
-            for size, (_, prefix, suffix, keys) in enumerate(ngrams(tokens, order), 1):
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), size)), pa.array(prefix[first]), pa.array(suffix[first]), pa.array(counts)],
-                    names=["size", "prefix", "suffix", "count"])
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, prefix, suffix = (batch.column(i).to_numpy() for i in range(3))
-            keys = np.where(size == 1, suffix, joined_key(prefix, suffix))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], names=["size", "prefix", "suffix", "count", "key"])
+def packed(values: np.ndarray) -> bytes:
+    """``values`` compressed byte by byte: all first bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-    columns = "size bigint, prefix bigint, suffix bigint, count bigint"
-    counts = texts.mapInArrow(counted, columns).groupBy("size", "prefix", "suffix").agg(F.sum("count").alias("count"))
-    seen = counts.where((F.col("size") == 1) | (F.col("count") >= LEAST))
-    return kept_table(seen.mapInArrow(keyed, f"{columns}, key bigint"), "ngram_counts")
 
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
-@dataclass
-class Model:
-    """``grams`` has each n-gram's ``size``, ``key``, ``prefix``, ``suffix`` and ``count``,
-    the ``chance`` of its last word after the others, and the share ``free`` that it
-    leaves, as a context, to the context one word shorter. ``total`` and ``distinct``
-    count the training words, and ``unseen`` is the probability that all words share
-    that training lacks."""
-    grams: DataFrame
-    total: int
-    distinct: int
-    unseen: float
-    order: int
 
+AMOUNTS = pa.schema([("block", pa.int64()), ("level", pa.int32()), ("part", pa.int64()), ("size", pa.int64()),
+                     ("keys", pa.binary()), ("amounts", pa.binary())])
+AMOUNT_COLUMNS = "block bigint, level int, part bigint, size bigint, keys binary, amounts binary"
+SUMS = "block bigint, level int, part bigint, size bigint, sums binary"
 
-def fit(texts: DataFrame, order: int = ORDER) -> Model:
-    """A model of all whole ``texts`` (one binary column). Without texts every word is unseen.
 
-    A word's count gives up the share of words seen once: together that is the
-    chance of a new word (Good and Turing). In each context a count gives up
-    ``DISCOUNT``; what is free, with the share of n-grams that are not kept, goes to
-    the shorter context, so that the probabilities after each context add up to one."""
-    grams = count_table(texts, order)
-    words = grams.where("size = 1")
-    total, distinct, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("key"), F.count_if(F.col("count") == 1)).first()
-    discount = min(0.9, max(0.1, once / max(1, distinct)))
-    unseen = max(1, distinct) * discount / max(1, total)
-    level = words.withColumn("chance", (F.col("count") - discount) / max(1, total))
-    levels = []
-    for size in range(2, order + 1):
-        longer = grams.where(F.col("size") == size)
-        taken = longer.groupBy(F.col("prefix").alias("key")).agg(F.sum(F.col("count") - DISCOUNT).alias("taken"))
-        free = (F.col("count") - F.coalesce("taken", F.lit(0))) / F.col("count")
-        level = kept_table(level.join(taken, "key", "left").withColumn("free", free).drop("taken"), f"{size - 1}_gram_chances")
-        levels.append(level)
-        contexts = level.select(F.col("key").alias("prefix"), F.col("count").alias("context_count"), "free")
-        shorter = level.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter"))
-        chance = (F.col("count") - DISCOUNT) / F.col("context_count") + F.col("free") * F.col("shorter")
-        level = (longer.join(contexts, "prefix").join(shorter, "suffix")
-                       .withColumn("chance", chance).drop("context_count", "free", "shorter"))
-    levels.append(kept_table(level.withColumn("free", F.lit(1.0)), f"{order}_gram_chances"))
-    return Model(reduce(DataFrame.unionByName, levels), total, distinct, unseen, order)
+def dealt(block: int, level: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Sorted ``keys`` and their ``amounts`` as rows of :data:`AMOUNTS`, one for each part of all keys."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    numbers, starts = np.unique(part, return_index=True)
+    cuts = [*starts.tolist(), len(keys)]
+    short = keys >> SPARE_BITS
+    rows = [{"block": block, "level": level, "part": number, "size": stop - start,
+             "keys": packed(np.diff(short[start:stop], prepend=np.uint64(0))), "amounts": packed(amounts[start:stop])}
+            for number, start, stop in zip(numbers.tolist(), cuts, cuts[1:])]
+    return pa.RecordBatch.from_pylist(rows, AMOUNTS)
+
+
+def summed(amounts: DataFrame, kind: type) -> DataFrame:
+    """For every row of :data:`AMOUNTS` the ``sums`` over all blocks, key by key in the
+    row's order. Keys are dealt by their hash, so a frequent word weighs no more than a
+    rare one: each block sends it once."""
+    def added(rows: pa.Table) -> pa.Table:
+        sizes = rows["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["keys"].to_pylist(), sizes)])
+        values = np.concatenate([unpacked(a, n, kind) for a, n in zip(rows["amounts"].to_pylist(), sizes)])
+        _, at = np.unique(keys, return_inverse=True)
+        sums = np.bincount(at, weights=values)[at].astype(kind)
+        own = [packed(part) for part in np.split(sums, np.cumsum(sizes)[:-1])]
+        return rows.drop_columns(["keys", "amounts"]).append_column("sums", pa.array(own, pa.binary()))
+
+    return amounts.groupBy("level", "part").applyInArrow(added, SUMS)
+
+
+def received(sums: pa.Table, level: int, kind: type) -> np.ndarray:
+    """A block's sums for one level, in the order of the keys that it sent."""
+    rows = sums.filter(pa.array(sums["level"].to_numpy() == level)).sort_by("part")
+    parts = [unpacked(data, size, kind) for data, size in zip(rows["sums"].to_pylist(), rows["size"].to_pylist())]
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
 @dataclass
@@ -221,68 +224,149 @@ def build(words: np.ndarray, grams: pa.Table, unseen: float, order: int) -> Auto
                      np.append(0.0, free[:states]), unseen, order)
 
 
-def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents in blocks of about :data:`BLOCK_TOKENS` tokens: a ``block``'s
-    ``doc_ids``, the ``sizes`` of its texts, its distinct ``words`` (sorted hashes) and
-    its ``tokens`` (each word's number)."""
-    def packed(ids: list[pa.Array], tokens: list[np.ndarray], sizes: list[np.ndarray], number: int) -> pa.RecordBatch:
-        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+@dataclass
+class Block:
+    """Some texts: their ids, numbers of tokens and whether they are ``learned`` from,
+    their distinct ``words`` (sorted hashes) and ``tokens`` (each word's place)."""
+    number: int
+    doc_ids: list[int | None]
+    sizes: np.ndarray
+    learned: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict) -> Block:
+        sizes = np.asarray(row["sizes"], np.int64)
+        return cls(row["block"], row["doc_ids"], sizes, np.asarray(row["learned"], bool),
+                   unpacked(row["words"], row["n_words"], np.uint64), unpacked(row["tokens"], int(sizes.sum()), np.int32))
+
+    def levels(self, order: int) -> list[Level]:
+        return levels(self.words, self.tokens, np.repeat(self.learned, self.sizes), order)
+
+
+BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+                    ("learned", pa.list_(pa.bool_())), ("n_words", pa.int64()), ("words", pa.binary()), ("tokens", pa.binary())])
+
+
+def text_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` (an id, a binary text, and whether it is learned from) in blocks of
+    about :data:`BLOCK_TOKENS` tokens, one :class:`Block` a row."""
+    def packed_block(parts: list[tuple], number: int) -> pa.RecordBatch:
+        ids, learned, tokens, sizes = zip(*parts)
+        hashes = np.concatenate(tokens)
+        words, places = np.unique(hashes, return_inverse=True)
         return pa.RecordBatch.from_pylist([{
-            "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": pa.concat_arrays(ids).to_pylist(),
-            "sizes": np.concatenate(sizes).tolist(), "words": words.tobytes(), "tokens": places.astype(np.int32).tobytes()}],
-            schema=pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-                              ("words", pa.binary()), ("tokens", pa.binary())]))
+            "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": sum(ids, []), "sizes": np.concatenate(sizes).tolist(),
+            "learned": sum(learned, []), "n_words": len(words), "words": packed(words), "tokens": packed(places.astype(np.int32))}], BLOCKS)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, tokens, sizes, held, number = [], [], [], 0, 0
+        parts, held, number = [], 0, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found, lengths = token_hashes(text.as_py() for text in part.column(1))
-                ids.append(part.column(0))
-                tokens.append(found)
-                sizes.append(lengths)
-                held += len(found)
+                tokens, sizes = token_hashes(text.as_py() for text in part.column(1))
+                parts.append((part.column(0).to_pylist(), part.column(2).to_pylist(), tokens, sizes))
+                held += len(tokens)
                 if held >= BLOCK_TOKENS:
-                    yield packed(ids, tokens, sizes, number)
-                    ids, tokens, sizes, held, number = [], [], [], 0, number + 1
+                    yield packed_block(parts, number)
+                    parts, held, number = [], 0, number + 1
         if held:
-            yield packed(ids, tokens, sizes, number)
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return kept_table(rows.mapInArrow(blocks, "block bigint, doc_ids array<bigint>, sizes array<bigint>, words binary, tokens binary"),
-                      "text_blocks")
-
+            yield packed_block(parts, number)
+
+    return kept_table(rows.mapInArrow(blocks, "block bigint, doc_ids array<bigint>, sizes array<bigint>, learned array<boolean>, "
+                                              "n_words bigint, words binary, tokens binary"), "text_blocks")
+
+
+def shares(block: Block, counts: pa.Table, order: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The block's part of what each context leaves to words not seen after it: an
+    n-gram's discount, or the whole count where it is not kept. Blocks divide a
+    discount by their own counts. Level 0 has the numbers of training words, of
+    distinct ones and of those seen once."""
+    found = block.levels(order)
+    totals = [received(counts, n, np.int64) for n in range(1, order + 1)]
+    own, total = found[0].own, np.maximum(totals[0], 1)
+    words = np.array([own.sum(), (own / total).sum(), own[total == 1].sum()], np.float64)
+    yield pa.RecordBatch.from_pylist([{"block": block.number, "level": 0, "part": 0, "size": 3, "amounts": words.tobytes()}], AMOUNTS)
+    for n in range(1, order):
+        longer, total = found[n], totals[n]
+        left = longer.own * np.where(total >= LEAST, DISCOUNT / np.maximum(total, 1), 1.0)
+        freed = np.bincount(longer.prefix, weights=left, minlength=len(found[n - 1].keys)).astype(np.float32)
+        contexts = totals[n - 1] >= LEAST
+        yield dealt(block.number, n, found[n - 1].keys[contexts], freed[contexts], parts)
+
+
+def block_grams(block: Block, counts: pa.Table, freed: pa.Table, discount: float, total: int, order: int) -> tuple[np.ndarray, pa.Table]:
+    """The training count of each of the block's words, and its n-grams as :func:`build` takes them."""
+    tables, below = [], None
+    for n, level in enumerate(block.levels(order), 1):
+        count = received(counts, n, np.int64)
+        free = np.ones(len(count))
+        if n < order:
+            contexts = count >= LEAST
+            free[contexts] = received(freed, n, np.float32) / count[contexts]
+        if below is None:
+            words, kept, chance = count, count > 0, (count - discount) / max(1, total)
+            prefix = suffix = np.zeros(len(count), np.uint64)
+        else:
+            keys, counts_below, free_below, chance_below = below
+            kept = count >= LEAST
+            chance = ((count - DISCOUNT) / np.maximum(counts_below[level.prefix], 1)
+                      + free_below[level.prefix] * chance_below[level.suffix])
+            prefix, suffix = keys[level.prefix], keys[level.suffix]
+        tables.append(pa.table({"size": np.full(kept.sum(), n), "key": level.keys[kept], "prefix": prefix[kept],
+                                "suffix": suffix[kept], "chance": chance[kept], "free": free[kept]}))
+        below = level.keys, count, free, chance
+    return words, pa.concat_tables(tables)
+
+
+def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """Scores all ``docs`` by a model of those where ``learned`` holds. Per document
+    ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training),
+    ``train_tokens``, ``base_score`` (log10 probability with each word's count plus
+    one) and ``score`` (the model's), of the whole text; null is empty.
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
-    training), ``base_score`` (log10 probability with each word's count plus one)
-    and ``score`` (the model's), of the whole text; null is empty.
+    A word's count gives up the share of words seen once: together that is the
+    chance of a new word (Good and Turing). In each context a count gives up
+    ``DISCOUNT``; what is free, with the share of n-grams that are not kept, goes to
+    the shorter context, so that the probabilities after each context add up to one.
 
     All words that training lacks share one probability in both scores. Rows that
-    repeat an id are scored one by one. An empty text has its end alone."""
-    order, unseen, space = model.order, float(np.log10(model.unseen)), model.total + model.distinct + 1
-    blocks = text_blocks(docs, id_col, text_col)
+    repeat an id are scored one by one. An empty text has its end alone. Without
+    training texts every word is unseen."""
+    blocks = text_blocks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"), F.coalesce(learned, F.lit(False))))
+    size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    parts = 1 + size // PART_TOKENS
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, tokens in zip(*(column.to_pylist() for column in batch.columns)):
-                for _, _, _, keys in ngrams(np.frombuffer(words, np.int64)[np.frombuffer(tokens, np.int32)], order):
-                    distinct = np.unique(keys)
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.full(len(distinct), block))], names=["key", "block"])
-
-    def scored(block: pa.Table, grams: pa.Table) -> pa.Table:
-        [row] = block.to_pylist()
-        words, tokens, sizes = np.frombuffer(row["words"], np.int64), np.frombuffer(row["tokens"], np.int32), np.asarray(row["sizes"])
-        single = grams.filter(pa.array(grams["size"].to_numpy() == 1))
-        counts = np.zeros(len(words), np.int64)
-        counts[found_at(words, single["key"].to_numpy())] = single["count"].to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        by_token = (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64)[tokens], np.log10((counts + 1) / space)[tokens],
-                    build(words, grams, unseen, order).token_scores(tokens, sizes))
-        return pa.table([pa.array(row["doc_ids"], pa.int64()), *(pa.array(np.add.reduceat(values, starts)) for values in by_token)],
-                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    grams = blocks.select("block", "words", "tokens").mapInArrow(asked, "key bigint, block bigint").join(model.grams, "key")
-    return (blocks.groupBy("block").cogroup(grams.groupBy("block"))
-                  .applyInArrow(scored, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
+            for row in batch.to_pylist():
+                for n, level in enumerate(Block.of(row).levels(order), 1):
+                    yield dealt(row["block"], n, level.keys, level.own, parts)
+
+    def shared(block: pa.Table, counts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(shares(Block.of(block.to_pylist()[0]), counts, order, parts))
+
+    counts = kept_table(summed(blocks.mapInArrow(counted, AMOUNT_COLUMNS), np.int64), "ngram_counts")
+    left = kept_table(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(shared, AMOUNT_COLUMNS), "context_shares")
+    numbers = (np.frombuffer(row.amounts) for row in left.where("level = 0").select("amounts").toLocalIterator())
+    total, distinct, once = (int(round(n)) for n in sum(numbers, np.zeros(3)))
+    discount = min(0.9, max(0.1, once / max(1, distinct)))
+    unseen = float(np.log10(max(1, distinct) * discount / max(1, total)))
+
+    def scored(block: pa.Table, sums: pa.Table) -> pa.Table:
+        own = Block.of(block.to_pylist()[0])
+        of_contexts = sums["of_contexts"].to_numpy()
+        counts, grams = block_grams(own, sums.filter(pa.array(~of_contexts)), sums.filter(pa.array(of_contexts)), discount, total, order)
+        by_token = (np.ones(len(own.tokens), np.int64), (counts > 0).astype(np.int64)[own.tokens],
+                    np.log10((counts + 1) / (total + distinct + 1))[own.tokens],
+                    build(own.words, grams, unseen, order).token_scores(own.tokens, own.sizes))
+        starts = np.cumsum(own.sizes) - own.sizes
+        n_tokens, n_known, base, found = (pa.array(np.add.reduceat(values, starts)) for values in by_token)
+        return pa.table([pa.array(own.doc_ids, pa.int64()), n_tokens, n_known, pa.array(np.full(len(starts), total)), base, found],
+                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    freed = summed(left.where("level > 0"), np.float32)
+    sums = counts.withColumn("of_contexts", F.lit(False)).unionByName(freed.withColumn("of_contexts", F.lit(True)))
+    return blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        scored, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

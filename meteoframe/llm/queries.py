@@ -65,11 +65,8 @@ def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's log10 probability, by a model of six sevenths of them."""
-    docs = documents(spark, tables)
-    model = ngram_scores.fit(docs.where(~held_out(7)).select(F.col("text").cast("binary")))
-    return ngram_scores.score(docs, model).select(
-        "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return ngram_scores.score(documents(spark, tables), ~held_out(7)).select(
+        "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,32 +72,34 @@ def test_rules_are_the_paths_of_the_trees():
 TRAINING = ["the cat sat", "The cat ran", "the dog sat down", None, "a cat sat", "the cat sat"]
 
 
-def model_of(spark, order=3):
-    texts = spark.createDataFrame([(t,) for t in TRAINING], "text string").repartition(2)
-    return ngram_scores.fit(texts.select(F.col("text").cast("binary")), order)
+def scored(spark, docs, training=TRAINING, order=3):
+    """Each document's scores by a model of ``training``, whose rows have no id."""
+    rows = [(i, text, 0) for i, text in docs] + [(None, text, 1) for text in training]
+    table = spark.createDataFrame(rows, "doc_id long, text string, level int").repartition(2)
+    found = ngram_scores.score(table, F.col("level") == 1, order=order).collect()
+    assert len(found) == len(rows)
+    return {r.doc_id: r for r in found if r.doc_id is not None}
 
 
 def test_base_scores_and_counts(spark):
     counts = Counter(w for t in TRAINING for w in [*(t or "").lower().split(), "\n"])
     docs = {1: "the CAT flew", 2: None, 3: "zebra zebra the", 4: "down"}
-    table = spark.createDataFrame([(i, t, 0) for i, t in docs.items()], "doc_id long, text string, known int")
-    rows = {r.doc_id: r for r in ngram_scores.score(table, model_of(spark)).collect()}
+    rows = scored(spark, docs.items())
     assert len(rows) == len(docs)
     space = counts.total() + len(counts) + 1
     for i, text in docs.items():
         tokens = [*(text or "").lower().split(), "\n"]
         assert (rows[i].n_tokens, rows[i].n_known) == (len(tokens), sum(t in counts for t in tokens))
+        assert rows[i].train_tokens == counts.total()
         assert rows[i].base_score == pytest.approx(sum(math.log10((counts[t] + 1) / space) for t in tokens))
-    assert ngram_scores.score(table.limit(0), model_of(spark)).count() == 0
+    assert scored(spark, [], []) == {}
 
 
 def test_next_word_probabilities_add_up_to_one(spark):
     words = sorted({w for t in TRAINING for w in (t or "").lower().split()})
-    model = model_of(spark)
     for context in ("", "the", "the cat", "a cat", "cat sat", "unheard", "the unheard"):
-        table = spark.createDataFrame([(i, f"{context} {w}") for i, w in enumerate([*words, "unheard"])] + [(-1, context)],
-                                      "doc_id long, text string")
-        scores = {r.doc_id: r.score for r in ngram_scores.score(table, model).collect()}
+        docs = [(i, f"{context} {w}") for i, w in enumerate([*words, "unheard"])] + [(-1, context)]
+        scores = {i: r.score for i, r in scored(spark, docs).items()}
         ends = end_scores([f"{context} {w}" for w in [*words, "unheard"]] + [context])
         before = scores[-1] - ends[-1]
         total = sum(10 ** (scores[i] - ends[i] - before) for i in range(len(words) + 1)) + 10 ** ends[-1]
@@ -135,11 +137,8 @@ def end_scores(contexts):
 def test_rare_contexts_count_in_a_large_corpus(spark):
     """A pair seen twice among 1.5 million tokens still tells the next word."""
     training = [*["so it goes on and on " * 5000] * 50, "violet lantern", "violet lantern", "lantern", "violet"]
-    texts = spark.createDataFrame([(t,) for t in training], "text string").select(F.col("text").cast("binary"))
-    model = ngram_scores.fit(texts)
     docs = {1: "violet lantern", 2: "lantern violet", 3: "so it goes violet lantern on", 4: "unheard violet"}
-    rows = ngram_scores.score(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), model).collect()
-    scores = {r.doc_id: r.score for r in rows}
+    scores = {i: r.score for i, r in scored(spark, docs.items(), training).items()}
     counts = plain_counts(training)
     assert scores == pytest.approx({i: plain_score(counts, text) for i, text in docs.items()})
     assert scores[1] > scores[2] + 1
@@ -148,18 +147,17 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
 def test_blocks_and_spans_change_no_score(spark, monkeypatch):
     """Each text has the score of the formula, wherever blocks and spans are cut."""
     texts = [" ".join(TRAINING[i % 3] for i in range(n)) + " unheard the cat" for n in range(9)] + [None, "", "the", "the"]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     counts = plain_counts(TRAINING)
     expected = {i: pytest.approx(plain_score(counts, text or "")) for i, text in enumerate(texts)}
     for span, block in ((1, 1), (3, 10), (256, 1_000_000)):
         monkeypatch.setattr(ngram_scores, "SPAN", span)
         monkeypatch.setattr(ngram_scores, "BLOCK_TOKENS", block)
-        assert {r.doc_id: r.score for r in ngram_scores.score(table, model_of(spark)).collect()} == expected
+        monkeypatch.setattr(ngram_scores, "PART_TOKENS", block)
+        assert {i: r.score for i, r in scored(spark, enumerate(texts)).items()} == expected
 
 
 def test_training_without_texts(spark):
-    model = ngram_scores.fit(spark.createDataFrame([], "text binary"))
-    row = ngram_scores.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
+    row = scored(spark, [(1, "a b")], [])[1]
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and math.isfinite(row.score)
 
 
@@ -173,7 +171,6 @@ def test_automaton_falls_back_to_shorter_contexts():
 
 
 def test_longer_contexts_help_on_held_out_texts(spark):
-    table = spark.createDataFrame([(1, "the cat sat"), (2, "sat cat the")], "doc_id long, text string")
     for order in (1, 2, 3):
-        scores = {r.doc_id: r.score for r in ngram_scores.score(table, model_of(spark, order)).collect()}
+        scores = {i: r.score for i, r in scored(spark, [(1, "the cat sat"), (2, "sat cat the")], order=order).items()}
         assert scores[1] == pytest.approx(scores[2]) if order == 1 else scores[1] > scores[2] + 0.5
