@@ -34,7 +34,7 @@ BLOCK_TOKENS = 2_000_000
 """Tokens from which a block of texts is full. A longer text is a block of its own."""
 PART_TOKENS = 1_000_000
 """Tokens of the corpus for each part into which hashes are dealt to be added up."""
-SPAN = 256
+SPAN = 64
 """Tokens that the automaton reads in a row. All spans of a block advance together."""
 DISCOUNT = 0.75
 """What each n-gram's count gives up to the words not seen in its context."""
@@ -55,12 +55,47 @@ def token_hashes(texts: Iterator[bytes | None]) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(hashes).astype(np.uint64), np.asarray(sizes, np.int64)
 
 
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts ``keys`` (not negative). Plain sorting is several times faster
+    than ``argsort``, so places are sorted in the lowest bits of the keys. Keys that
+    differ only in the bits displaced by places are then put in order by themselves."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    keys = keys.astype(np.uint64)
+    low = keys.min()
+    free = np.uint64(min(63, 64 - int(keys.max() - low).bit_length()))
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    placed = np.sort((keys - low << free) & ~mask | np.arange(len(keys), dtype=np.uint64))
+    order, high = (placed & mask).astype(np.int64), placed & ~mask
+    ranked = keys[order]
+    alike = np.unique(high[1:][(high[1:] == high[:-1]) & (ranked[1:] != ranked[:-1])])
+    if len(alike) > 1000:
+        return np.argsort(keys)
+    for start, stop in zip(np.searchsorted(high, alike), np.searchsorted(high, alike, "right")):
+        order[start:stop] = order[start:stop][np.argsort(ranked[start:stop])]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct ``keys``, a place of each, and the number of every key among them."""
+    order = ascending(keys)
+    ranked = keys[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])[:len(keys)]
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], at
+
+
 def found_at(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Positions of ``wanted`` in the sorted ``keys``, -1 where absent."""
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    order = ascending(wanted)
+    ranked = wanted[order]
+    at = np.minimum(np.searchsorted(keys, ranked), len(keys) - 1)
+    found = np.empty(len(wanted), np.int64)
+    found[order] = np.where(keys[at] == ranked, at, -1)
+    return found
 
 
 def joined_key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -86,12 +121,13 @@ def levels(words: np.ndarray, tokens: np.ndarray, learned: np.ndarray, order: in
     places in the sorted ``words``; ``learned`` marks the tokens of training texts."""
     none = np.zeros(0, np.int64)
     found = [Level(words, none, none, np.bincount(tokens[learned], minlength=len(words)))]
+    inside = tokens != found_at(words, np.array([END]))
     ends, at = np.arange(len(tokens)), tokens
     for _ in range(1, order):
         below = found[-1].keys
-        follows = np.flatnonzero((np.diff(ends) == 1) & (words[tokens[ends[:-1]]] != END))
+        follows = np.flatnonzero((np.diff(ends) == 1) & inside[ends[:-1]])
         prefix, suffix, ends = at[follows], at[follows + 1], ends[follows + 1]
-        keys, first, at = np.unique(joined_key(below[prefix], below[suffix]), return_index=True, return_inverse=True)
+        keys, first, at = distinct(joined_key(below[prefix], below[suffix]))
         found.append(Level(keys, prefix[first], suffix[first], np.bincount(at[learned[ends]], minlength=len(keys))))
     return found
 
@@ -134,7 +170,7 @@ def summed(amounts: DataFrame, kind: type) -> DataFrame:
         sizes = rows["size"].to_pylist()
         keys = np.concatenate([np.cumsum(unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["keys"].to_pylist(), sizes)])
         values = np.concatenate([unpacked(a, n, kind) for a, n in zip(rows["amounts"].to_pylist(), sizes)])
-        _, at = np.unique(keys, return_inverse=True)
+        _, _, at = distinct(keys)
         sums = np.bincount(at, weights=values)[at].astype(kind)
         own = [packed(part) for part in np.split(sums, np.cumsum(sizes)[:-1])]
         return rows.drop_columns(["keys", "amounts"]).append_column("sums", pa.array(own, pa.binary()))
@@ -189,8 +225,7 @@ class Automaton:
         scores, left = np.zeros(len(state)), np.arange(len(state))
         while len(left):
             arc = found_at(self.arcs, state[left] * self.n_words + word[left])
-            taken, arc = left[arc >= 0], arc[arc >= 0]
-            left = np.setdiff1d(left, taken, assume_unique=True)
+            taken, left, arc = left[arc >= 0], left[arc < 0], arc[arc >= 0]
             scores[taken] += self.weights[arc]
             state[taken] = self.targets[arc]
             scores[left[state[left] == 0]] += self.unseen
@@ -255,7 +290,7 @@ def text_blocks(rows: DataFrame) -> DataFrame:
     def packed_block(parts: list[tuple], number: int) -> pa.RecordBatch:
         ids, learned, tokens, sizes = zip(*parts)
         hashes = np.concatenate(tokens)
-        words, places = np.unique(hashes, return_inverse=True)
+        words, _, places = distinct(hashes)
         return pa.RecordBatch.from_pylist([{
             "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": sum(ids, []), "sizes": np.concatenate(sizes).tolist(),
             "learned": sum(learned, []), "n_words": len(words), "words": packed(words), "tokens": packed(places.astype(np.int32))}], BLOCKS)

@@ -156,6 +156,16 @@ def test_blocks_and_spans_change_no_score(spark, monkeypatch):
         assert {i: r.score for i, r in scored(spark, enumerate(texts)).items()} == expected
 
 
+@pytest.mark.parametrize("keys", [
+    [], [7], [5, 5, 5], [3, 1, 2, 1], [2**64 - 1, 0, 2**64 - 2, 1, 2**64 - 1], [2**63 + i % 7 for i in range(50)],
+    [i * 31 % 17 << i % 60 for i in range(300)], [i * 7919 % 5003 + (i % 2 << 63) for i in range(5000)]])
+def test_distinct_keys(keys):
+    keys = np.array(keys, np.uint64)
+    found, first, at = ngram_scores.distinct(keys)
+    assert found.tolist() == sorted(set(keys.tolist()))
+    assert (keys[first] == found).all() and (found[at] == keys).all()
+
+
 def test_training_without_texts(spark):
     row = scored(spark, [(1, "a b")], [])[1]
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and math.isfinite(row.score)
