@@ -355,6 +355,18 @@ def block_grams(block: Block, counts: pa.Table, freed: pa.Table, discount: float
     return words, pa.concat_tables(tables)
 
 
+def kept_alone(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a kept table, without the shuffle files that led to it: they are larger
+    than the table, and nothing reads them again."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return kept_table(df, name)
+    finally:
+        conf.set(setting, before)
+
+
 def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """Scores all ``docs`` by a model of those where ``learned`` holds. Per document
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training),
@@ -382,8 +394,8 @@ def score(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: st
     def shared(block: pa.Table, counts: pa.Table) -> pa.Table:
         return pa.Table.from_batches(shares(Block.of(block.to_pylist()[0]), counts, order, parts))
 
-    counts = kept_table(summed(blocks.mapInArrow(counted, AMOUNT_COLUMNS), np.int64), "ngram_counts")
-    left = kept_table(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(shared, AMOUNT_COLUMNS), "context_shares")
+    counts = kept_alone(summed(blocks.mapInArrow(counted, AMOUNT_COLUMNS), np.int64), "ngram_counts")
+    left = kept_alone(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(shared, AMOUNT_COLUMNS), "context_shares")
     numbers = (np.frombuffer(row.amounts) for row in left.where("level = 0").select("amounts").toLocalIterator())
     total, distinct, once = (int(round(n)) for n in sum(numbers, np.zeros(3)))
     discount = min(0.9, max(0.1, once / max(1, distinct)))
