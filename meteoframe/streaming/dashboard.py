@@ -126,7 +126,7 @@ class LiveDashboard:
     def follow(self, files: DataFrame) -> StreamingQuery:
         """Add a stream of delivered files until none is pending. A later call
         goes on where this one ended."""
-        return run_batches(landing.parse_file_rows(files), self.add, self._folder("checkpoint"))
+        return run_batches(landing.parse_file_rows(landing.by_file(files)), self.add, self._folder("checkpoint"))
 
     def current(self) -> DataFrame:
         """All charts of the latest version."""
