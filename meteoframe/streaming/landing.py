@@ -61,7 +61,7 @@ def ingest(files: DataFrame, store: ObservationStore, quarantine: str, checkpoin
     """Append each micro-batch's good rows to the stored table and its
     unloadable lines to the quarantine table, until no file is pending."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pinned = batch.persist()
+        pinned = landing.by_file(batch).persist()
         landing.malformed_file_rows(pinned).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         rows = landing.parse_file_rows(pinned).select(*OBSERVATION_COLUMNS)
         store.append_batch(rows, pinned.select("file_id"), f"stream-{batch_id}")
@@ -81,12 +81,13 @@ def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> St
     which :func:`daily_totals` adds up. No state is kept and no watermark needed,
     so a row with a wrong, far date cannot make others late."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parsed_rows(batch, ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull())
+        rows = parsed_rows(landing.by_file(batch), ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull()).persist()
         on_time = F.col("arrived_at") < utc_midnight(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
         rows.where(~on_time).write.mode("overwrite").parquet(_batch_path(late, batch_id))
         sums = rows.where(on_time).groupBy("location", "date").agg(
             F.sum("rainfall").alias("total_rainfall"), F.count(F.lit(1)).alias("n_rows"))
         sums.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        rows.unpersist()
 
     return run_batches(files, handle, checkpoint)
 
