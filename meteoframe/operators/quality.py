@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.text import normal_form
 from meteoframe.schema import CATEGORICAL_COLUMNS, OBSERVATION_COLUMNS
+from meteoframe.session import dealt_out
 
 
 def distinct_locations(df: DataFrame) -> DataFrame:
@@ -35,6 +36,12 @@ def date_bounds_by_location(df: DataFrame) -> DataFrame:
                         F.sum("_n").cast("bigint").alias("n_rows")))
 
 
+def _equal_together(df: DataFrame) -> DataFrame:
+    """The observation columns, with equal rows in one task. Few rows are equal, so
+    grouping them before they are dealt out would fill memory and save nothing."""
+    return dealt_out(df.select(*OBSERVATION_COLUMNS), df.count(), *OBSERVATION_COLUMNS)
+
+
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """Groups of rows equal in all 23 columns (null equals null) with two or more members."""
     return (df.groupBy(*OBSERVATION_COLUMNS)
@@ -44,15 +51,14 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 
 def dedup(df: DataFrame) -> DataFrame:
     """One row per distinct 23-column combination."""
-    return df.select(*OBSERVATION_COLUMNS).distinct()
+    return _equal_together(df).distinct()
 
 
 def conflicting_reports(df: DataFrame) -> DataFrame:
     """Station days reported more than once with differing rows.
 
-    Rows are collapsed to distinct full rows per (location, date) first (a
-    partial aggregate), so a day's many sensor reports are never gathered into
-    one list."""
+    Rows are collapsed to distinct full rows first, so a day's many sensor
+    reports are never gathered into one list."""
     keyed = df.where(F.col("location").isNotNull() & F.col("date").isNotNull())
     distinct_rows = (keyed.groupBy(*OBSERVATION_COLUMNS)
                           .agg(F.count(F.lit(1)).alias("_n")))
