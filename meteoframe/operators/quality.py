@@ -44,7 +44,7 @@ def _equal_together(df: DataFrame) -> DataFrame:
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """Groups of rows equal in all 23 columns (null equals null) with two or more members."""
-    return (df.groupBy(*OBSERVATION_COLUMNS)
+    return (_equal_together(df).groupBy(*OBSERVATION_COLUMNS)
               .agg(F.count(F.lit(1)).alias("n_copies"))
               .where(F.col("n_copies") >= 2))
 

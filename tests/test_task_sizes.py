@@ -18,7 +18,7 @@ def reports(spark, n):
     return rows.select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in OBSERVATION_SCHEMA.fields])
 
 
-@pytest.mark.parametrize("find, found", [(quality.dedup, 600)])
+@pytest.mark.parametrize("find, found", [(quality.dedup, 600), (quality.exact_duplicates, 600)])
 def test_equal_rows_are_found_in_small_tasks(spark, monkeypatch, find, found):
     monkeypatch.setattr(quality, "dealt_out", partial(dealt_out, per_task=50))
     result = find(reports(spark, 600))
