@@ -60,7 +60,7 @@ def conflicting_reports(df: DataFrame) -> DataFrame:
     Rows are collapsed to distinct full rows first, so a day's many sensor
     reports are never gathered into one list."""
     keyed = df.where(F.col("location").isNotNull() & F.col("date").isNotNull())
-    distinct_rows = (keyed.groupBy(*OBSERVATION_COLUMNS)
+    distinct_rows = (_equal_together(keyed).groupBy(*OBSERVATION_COLUMNS)
                           .agg(F.count(F.lit(1)).alias("_n")))
     return (distinct_rows.groupBy("location", "date")
                          .agg(F.sum("_n").cast("bigint").alias("n_rows"),

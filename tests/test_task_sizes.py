@@ -23,3 +23,10 @@ def test_equal_rows_are_found_in_small_tasks(spark, monkeypatch, find, found):
     monkeypatch.setattr(quality, "dealt_out", partial(dealt_out, per_task=50))
     result = find(reports(spark, 600))
     assert result.rdd.getNumPartitions() == 24 and result.count() == found
+
+
+def test_conflicting_reports_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "dealt_out", partial(dealt_out, per_task=50))
+    rows = reports(spark, 3001).where("location = 'Station 0'")
+    found = quality.conflicting_reports(rows).collect()
+    assert [(r.n_rows, r.n_distinct, r.min_rainfall, r.max_rainfall) for r in found] == [(4, 2, 0.0, 3000.0)]
