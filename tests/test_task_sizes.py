@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.operators import quality
+from meteoframe.plans import requests
 from meteoframe.schema import OBSERVATION_SCHEMA
 from meteoframe.session import dealt_out
 
@@ -30,3 +31,13 @@ def test_conflicting_reports_in_small_tasks(spark, monkeypatch):
     rows = reports(spark, 3001).where("location = 'Station 0'")
     found = quality.conflicting_reports(rows).collect()
     assert [(r.n_rows, r.n_distinct, r.min_rainfall, r.max_rainfall) for r in found] == [(4, 2, 0.0, 3000.0)]
+
+
+@pytest.mark.parametrize("cube", [requests.humidity_cube])
+def test_cubes_are_summed_where_a_locations_year_lies(spark, monkeypatch, cube):
+    rows = reports(spark, 600)
+    whole = cube(rows)
+    monkeypatch.setattr(requests, "ROWS_PER_TASK", 100)
+    parts = cube(rows)
+    assert parts.where(F.col("scope") == requests.ONE).rdd.getNumPartitions() >= 12
+    assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
