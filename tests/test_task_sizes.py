@@ -33,7 +33,7 @@ def test_conflicting_reports_in_small_tasks(spark, monkeypatch):
     assert [(r.n_rows, r.n_distinct, r.min_rainfall, r.max_rainfall) for r in found] == [(4, 2, 0.0, 3000.0)]
 
 
-@pytest.mark.parametrize("cube", [requests.humidity_cube])
+@pytest.mark.parametrize("cube", [requests.slice_cube, requests.humidity_cube])
 def test_cubes_are_summed_where_a_locations_year_lies(spark, monkeypatch, cube):
     rows = reports(spark, 600)
     whole = cube(rows)
