@@ -103,8 +103,9 @@ class ObservationStore:
 def write_partitioned_by_year(observations: DataFrame, path: str) -> DataFrame:
     """Rewrite observations partitioned by calendar year (undated rows in a
     partition of their own) and read the table back; a filter on ``year``
-    reads only the matching partitions."""
+    reads only the matching partitions. Rows are dealt out by year first, large years
+    to several tasks, so that no task has to sort a whole input file by year."""
     with_year = observations.select(*OBSERVATION_COLUMNS, F.year("date").cast("int").alias("year"))
-    with_year.write.mode("overwrite").partitionBy("year").parquet(path)
+    with_year.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("year", T.IntegerType())])
     return observations.sparkSession.read.schema(schema).parquet(path)
