@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.schema import MEASURE_COLUMNS
+from meteoframe.session import dealt_out
 
 SPLIT_DATE = dt.date(2015, 1, 1)
 DIRECTION_COLUMNS = ["windgustdir", "winddir9am", "winddir3pm"]
@@ -41,7 +42,7 @@ def _features(df: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _feature_stages() -> Pipeline:
     numeric = [*MEASURE_COLUMNS, "f_raintoday"]
     imputed = [f"i_{c}" for c in numeric]
     cats = [*[f"d_{c}" for c in DIRECTION_COLUMNS], "f_month"]
@@ -54,14 +55,19 @@ def _pipeline() -> Pipeline:
         VectorAssembler(inputCols=[*imputed, *[f"m_{c}" for c in MEASURE_COLUMNS], *encoded],
                         outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
 
 
 def fit(observations: DataFrame, model_path: str, split: dt.date = SPLIT_DATE) -> PipelineModel:
-    """Fit on labelled rows dated before ``split`` and save the model."""
-    train = _features(labelled(observations).where(F.col("date") < F.lit(split)))
-    model = _pipeline().fit(train)
+    """Fit on labelled rows dated before ``split`` and save the model.
+
+    The regression keeps all features and reads them in every iteration. They take far
+    more room than the rows in their file, so rows are dealt out before it."""
+    rows = labelled(observations).where(F.col("date") < F.lit(split))
+    features = _feature_stages().fit(_features(rows))
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    learned = regression.fit(features.transform(_features(dealt_out(rows, observations.count()))).select("features", "label"))
+    model = PipelineModel([*features.stages, learned])
     model.write().overwrite().save(model_path)
     return model
 
