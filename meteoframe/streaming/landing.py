@@ -41,6 +41,12 @@ def file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
                  .parquet(folder))
 
 
+def over_cores(files: DataFrame) -> DataFrame:
+    """Delivered files dealt out over all cores, some tasks for each. Parsing takes far
+    longer than reading, but a task for every few lines would take longer still."""
+    return files.repartition(3 * files.sparkSession.sparkContext.defaultParallelism, "file_id")
+
+
 def run_batches(df: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     """Hand all pending micro-batches of ``df`` to ``handler``, going on where the
     ``checkpoint`` says that the last call ended."""
@@ -61,7 +67,7 @@ def ingest(files: DataFrame, store: ObservationStore, quarantine: str, checkpoin
     """Append each micro-batch's good rows to the stored table and its
     unloadable lines to the quarantine table, until no file is pending."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pinned = landing.by_file(batch).persist()
+        pinned = over_cores(batch).persist()
         landing.malformed_file_rows(pinned).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         rows = landing.parse_file_rows(pinned).select(*OBSERVATION_COLUMNS)
         store.append_batch(rows, pinned.select("file_id"), f"stream-{batch_id}")
@@ -81,7 +87,7 @@ def daily_rainfall(files: DataFrame, out: str, late: str, checkpoint: str) -> St
     which :func:`daily_totals` adds up. No state is kept and no watermark needed,
     so a row with a wrong, far date cannot make others late."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parsed_rows(landing.by_file(batch), ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull()).persist()
+        rows = parsed_rows(over_cores(batch), ("arrived_at",)).where(F.col("location").isNotNull() & F.col("date").isNotNull()).persist()
         on_time = F.col("arrived_at") < utc_midnight(F.date_add(F.col("date"), LATE_CUTOFF_DAYS))
         rows.where(~on_time).write.mode("overwrite").parquet(_batch_path(late, batch_id))
         sums = rows.where(on_time).groupBy("location", "date").agg(

@@ -9,6 +9,7 @@ from meteoframe.operators import quality
 from meteoframe.plans import requests
 from meteoframe.schema import OBSERVATION_SCHEMA
 from meteoframe.session import dealt_out
+from meteoframe.streaming.landing import over_cores
 
 
 def reports(spark, n):
@@ -41,3 +42,8 @@ def test_cubes_are_summed_where_a_locations_year_lies(spark, monkeypatch, cube):
     parts = cube(rows)
     assert parts.where(F.col("scope") == requests.ONE).rdd.getNumPartitions() >= 12
     assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+
+
+def test_a_streams_files_are_dealt_over_the_cores(spark):
+    files = over_cores(spark.range(10).withColumnRenamed("id", "file_id"))
+    assert files.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism and files.count() == 10
