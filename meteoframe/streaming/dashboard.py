@@ -25,7 +25,7 @@ from meteoframe.operators import metrics
 from meteoframe.operators.binning import rain_probability_from_histogram
 from meteoframe.sources import landing
 from meteoframe.sources.store import path_exists
-from meteoframe.streaming.landing import run_batches
+from meteoframe.streaming.landing import over_cores, run_batches
 
 EPOCH = 16
 """Batches whose partial figures are kept apart before they are summed."""
@@ -126,7 +126,7 @@ class LiveDashboard:
     def follow(self, files: DataFrame) -> StreamingQuery:
         """Add a stream of delivered files until none is pending. A later call
         goes on where this one ended."""
-        return run_batches(landing.parse_file_rows(landing.by_file(files)), self.add, self._folder("checkpoint"))
+        return run_batches(landing.parse_file_rows(over_cores(files)), self.add, self._folder("checkpoint"))
 
     def current(self) -> DataFrame:
         """All charts of the latest version."""
