@@ -147,6 +147,16 @@ def test_every_block_of_an_earlier_document_is_deleted(spark):
         whole.add(tuple(text))
 
 
+def test_shared_passages_are_aligned(spark):
+    """Each passage is found whole, with its place in the earlier text, and a moved one is known as such."""
+    lines = [f"line {n} of the first of these texts" for n in range(9)]
+    texts = [(1, "\n".join(["", *lines])), (2, "\n".join([lines[7], lines[8], "between", *lines[:3], "", lines[3], "new", lines[5]]))]
+    rows = {r.doc_id: r for r in line_dedup.drop_shared_lines(table(spark, texts)).collect()}
+    assert rows[2].text == "between\n\nnew"
+    assert [tuple(p) for p in rows[2].passages] == [(1, 1, [3, 4, 5, 7], False), (1, 6, [9], False), (1, 8, [0, 1], True)]
+    assert rows[1].passages == []
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates, simhash.drop_near_duplicates,
     line_dedup.drop_shared_lines, partial(exact_dedup.exact_duplicates, hashed=F.md5)])
