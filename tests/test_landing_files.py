@@ -60,3 +60,12 @@ def test_redelivered_files_match_pandas(spark, tables, scale):
     assert got == want
     if scale == "sf0.1":
         assert len(want) > 0
+
+
+def test_filters_of_parsed_rows_split_no_line_again(spark):
+    files = spark.createDataFrame([(1, "a.csv", None, ["Date,Location", "2020-01-02,Perth"])],
+                                  "file_id bigint, path string, arrived_at timestamp, lines array<string>")
+    dated = landing.parse_file_rows(files.repartition("file_id")).where("date is not null")
+    filters = [line for line in dated._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter (" in line]
+    assert filters and not any("regexp_extract_all" in line for line in filters)
+    assert [(row.date.isoformat(), row.location) for row in dated.collect()] == [("2020-01-02", "Perth")]
